@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import accounting, carriers, landing, matching, reports
+from tallyline.operators import (
+    accounting, attempts, carriers, envelopes, landing, matching, reports, runs, ticket_events, tickets,
+)
 from tallyline.operators import lines as line_ops
 from tallyline.plans.reconciliation import Reconciliation
 from tallyline.session import configure
@@ -276,3 +278,169 @@ def reconcile_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
+
+
+# --- reconciliation runs -------------------------------------------------------------------
+
+def audit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reconciliation run's state and the violations of the run rules."""
+    return runs.audit_runs(read_table(spark, tables_dir, "run_log"))
+
+
+def run_stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage durations per environment and stage."""
+    return runs.run_stage_durations(read_table(spark, tables_dir, "run_log"))
+
+
+# --- change control --------------------------------------------------------------------------
+
+def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    configure(spark)
+    return read_table(spark, tables_dir, name)
+
+
+def select_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible open tickets of the automation user, positioned and paged."""
+    return tickets.select_tickets(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "ticket_events"))
+
+
+def triage_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket's triage code and single customer, tenant, target and operation."""
+    return tickets.triage_tickets(_t(spark, tables_dir, "tickets"))
+
+
+def resolve_tenants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mapped tenant of each triaged ticket, or why there is none."""
+    triaged = tickets.triage_tickets(_t(spark, tables_dir, "tickets"))
+    return tickets.resolve_tenants(triaged, _t(spark, tables_dir, "tenant_map"))
+
+
+def resolve_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The directory object of each ticket's target inside its tenant."""
+    triaged = tickets.triage_tickets(_t(spark, tables_dir, "tickets"))
+    tenants = tickets.resolve_tenants(triaged, _t(spark, tables_dir, "tenant_map"))
+    return tickets.resolve_targets(triaged, tenants, _t(spark, tables_dir, "directory_users"))
+
+
+def classify_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required risk of each plan against its declared risk."""
+    return tickets.classify_risk(_t(spark, tables_dir, "journal_entries"))
+
+
+def detect_plan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets whose plan changed after the approval that named it."""
+    return tickets.detect_plan_changes(_t(spark, tables_dir, "journal_entries"))
+
+
+def bind_approvals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid approval of each ticket's current plan and the formal approval gate."""
+    return tickets.bind_approvals(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "journal_entries"))
+
+
+def approval_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approvals bound to more than one consumed claim attempt."""
+    return tickets.approval_reuse(_t(spark, tables_dir, "claims"))
+
+
+def audit_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every claim consumption with its flags."""
+    return tickets.audit_claims(_t(spark, tables_dir, "claims"))
+
+
+def audit_change_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticket: failed gates in checklist order and readiness to claim."""
+    return tickets.audit_change_tickets(
+        _t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "tenant_map"),
+        _t(spark, tables_dir, "directory_users"), _t(spark, tables_dir, "journal_entries"),
+        _t(spark, tables_dir, "claims"),
+    )
+
+
+def tenant_mapping_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose tenant mapping would stop automation."""
+    return tickets.tenant_mapping_issues(_t(spark, tables_dir, "tenant_map"))
+
+
+def audit_ticket_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticket's state log audit."""
+    return ticket_events.audit_ticket_states(_t(spark, tables_dir, "ticket_events"))
+
+
+def select_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which failure events notify."""
+    return ticket_events.select_notifications(_t(spark, tables_dir, "ticket_events"))
+
+
+def ticket_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily ticket activity summary."""
+    return ticket_events.ticket_run_summary(_t(spark, tables_dir, "ticket_events"))
+
+
+def ticket_cycle_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from discovery to closure of each closed ticket."""
+    return ticket_events.ticket_cycle_times(_t(spark, tables_dir, "ticket_events"))
+
+
+def failure_code_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per month and reason code."""
+    return ticket_events.failure_code_trend(_t(spark, tables_dir, "ticket_events"))
+
+
+def compare_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: whether observed state shows a no-op, a verified change, a failure or nothing provable."""
+    return attempts.compare_state(_t(spark, tables_dir, "envelopes"), _t(spark, tables_dir, "attempt_reports"))
+
+
+def classify_write_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attempt: write outcome and second-write flag."""
+    return attempts.classify_write_outcomes(_t(spark, tables_dir, "attempt_reports"))
+
+
+def check_result_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per result: bound fields that differ from the request."""
+    return attempts.check_result_binding(_t(spark, tables_dir, "attempt_reports"))
+
+
+def decide_closeout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per result: whether the ticket may close, else the first failing reason."""
+    return attempts.decide_closeout(_t(spark, tables_dir, "attempt_reports"))
+
+
+def check_envelope_syntax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size and strict-JSON object check of every envelope."""
+    return envelopes.check_envelope_syntax(_t(spark, tables_dir, "envelopes"))
+
+
+def check_envelope_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unknown top-level fields per mode."""
+    return envelopes.check_envelope_fields(_t(spark, tables_dir, "envelopes"))
+
+
+def check_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length and shape of every assertion field."""
+    return envelopes.check_assertions(_t(spark, tables_dir, "envelopes"))
+
+
+def check_envelope_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifier checks inside each envelope."""
+    return envelopes.check_envelope_identifiers(_t(spark, tables_dir, "envelopes"))
+
+
+def find_duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelopes sharing a request id or idempotency key."""
+    return envelopes.find_duplicate_requests(_t(spark, tables_dir, "envelopes"))
+
+
+def check_plan_approval_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan, approval and execution-binding agreement inside each envelope."""
+    return envelopes.check_plan_approval_agreement(_t(spark, tables_dir, "envelopes"))
+
+
+def scan_prohibited_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secret-like names and token-shaped or oversized values at any depth."""
+    return envelopes.scan_prohibited_content(spark, _t(spark, tables_dir, "envelopes"))
+
+
+def validate_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validator's verdict per envelope."""
+    return envelopes.validate_envelopes(spark, _t(spark, tables_dir, "envelopes"))

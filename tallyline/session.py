@@ -15,6 +15,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # the JSON walk is a recursive query whose total row count grows with the input
+    "spark.sql.cteRecursionRowLimit": "-1",
 }
 
 
