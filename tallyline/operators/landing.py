@@ -138,3 +138,42 @@ def select_source(index: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(F.col("matches") == 1, F.col("m.package_id")).alias("package_id"),
         F.when(F.col("matches") == 1, F.col("m.file_name")).alias("file_name"),
     )
+
+
+# DuckDB statement of index_sources over the landed_files table, used to test the job.
+INDEX_SOURCES_SQL = r"""
+SELECT package_id, file_name, member_path,
+       f.provider_folder AS provider_folder, f.media_type AS media_type,
+       f.size_bytes AS size_bytes, f.sha256 AS sha256,
+       listing_count, f.size_bytes = 0 AS is_empty
+FROM (
+  SELECT package_id, file_name, member_path,
+         arg_min(struct_pack(provider_folder := provider_folder, media_type := media_type,
+                             size_bytes := size_bytes, sha256 := sha256), file_id) AS f,
+         count(*) AS listing_count
+  FROM landed_files GROUP BY package_id, file_name, member_path
+)
+"""
+
+# DuckDB statement of screen_archive_members over the landed_files table.
+SCREEN_ARCHIVE_MEMBERS_SQL = r"""
+WITH m AS (
+  SELECT package_id, member_path,
+         bool_or(list_contains(string_split_regex(member_path, '[/\\]'), '..')) AS traversal,
+         bool_or(regexp_matches(member_path, '^([/\\]|[A-Za-z]:)')) AS absolute,
+         bool_or(coalesce(is_link, true)) AS link,
+         bool_or(coalesce(encrypted, true)) AS encrypted,
+         count(DISTINCT file_id) > 1 AS duplicate_name,
+         bool_or(coalesce(size_bytes > 1073741824, true)) AS too_large,
+         bool_or(coalesce(size_bytes > packed_bytes * 100, true)) AS ratio
+  FROM landed_files WHERE media_type = 'zip' GROUP BY package_id, member_path
+), r AS (
+  SELECT package_id, member_path,
+         list_filter([CASE WHEN absolute THEN 'absolute' END, CASE WHEN duplicate_name THEN 'duplicate_name' END,
+                      CASE WHEN encrypted THEN 'encrypted' END, CASE WHEN link THEN 'link' END,
+                      CASE WHEN ratio THEN 'ratio' END, CASE WHEN too_large THEN 'too_large' END,
+                      CASE WHEN traversal THEN 'traversal' END], lambda x: x IS NOT NULL) AS reasons
+  FROM m
+)
+SELECT package_id, member_path, reasons, len(reasons) = 0 AS safe FROM r
+"""

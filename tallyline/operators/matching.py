@@ -276,3 +276,18 @@ def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: in
     return top.join(totals, LINE_KEY, "inner").select(
         *LINE_KEY, "candidate_id", F.col("rank").cast("int").alias("rank"), (F.col("_n") > limit).alias("truncated"),
     )
+
+
+# DuckDB statement of read_billing over the billing_records table, used to test the job.
+READ_BILLING_SQL = r"""
+SELECT candidate_id,
+       CASE upper(trim(provider)) WHEN 'AAPT' THEN 'AAPT' WHEN 'TELSTRA' THEN 'Telstra' WHEN 'OPTUS' THEN 'Optus'
+            WHEN 'VOCUS' THEN 'Vocus' WHEN 'MEGAPORT' THEN 'Megaport' WHEN 'EQUINIX' THEN 'Equinix' END AS provider,
+       supplier_invoice_account, service_provider_account, metadata_account, customer_billing_account,
+       customer_service_id,
+       CASE WHEN trim(supplier_service_id) = '' THEN NULL
+            WHEN regexp_matches(trim(supplier_service_id), '^0+$') THEN '0'
+            ELSE ltrim(trim(supplier_service_id), '0') END AS supplier_service_id_normalized,
+       period_start, period_end, amount, status
+FROM billing_records
+"""

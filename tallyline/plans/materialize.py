@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
@@ -16,12 +17,13 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The copy is reliable storage, so losing an executor later never recomputes the
     upstream plan, and downstream plans start from a short lineage. Without a checkpoint
-    folder the frame is returned unchanged (still correct, just recomputed per use).
+    folder the frame is persisted instead (memory, spilling to disk): later plans reuse
+    it, and a lost executor's blocks are recomputed from lineage.
     """
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            return df
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
