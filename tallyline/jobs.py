@@ -168,26 +168,6 @@ def route_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.route_packages(_recon(spark, tables_dir).landed)
 
 
-def select_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source selection for one run request per landed package and for each carrier.
-
-    The requests are derived from the landing listing itself: every package asks for
-    its own file by exact name, and each carrier asks without a name (which is
-    ambiguous whenever the carrier has more than one file).
-    """
-    r = _recon(spark, tables_dir)
-    index = landing.index_sources(r.landed)
-    named = index.select(
-        F.concat(F.lit("RUN-"), F.col("package_id"), F.lit("-"), F.col("file_name")).alias("run_id"),
-        F.col("provider_folder").alias("provider"), "file_name",
-    ).distinct()
-    unnamed = index.select(
-        F.concat(F.lit("RUN-ANY-"), F.col("provider_folder")).alias("run_id"),
-        F.col("provider_folder").alias("provider"), F.lit(None).cast("string").alias("file_name"),
-    ).distinct()
-    return landing.select_source(index, named.unionByName(unnamed))
-
-
 # --- matching ----------------------------------------------------------------------------
 
 def read_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
