@@ -1,15 +1,16 @@
 """Scoring toxicity with two language models, one of toxic and one of ordinary documents.
 
-Both are interpolated Kneser-Ney models of word pairs. A word is likely after another if the
-pair was seen in the class, else if the word follows many different words in the class, and
-rare words fall back on counts that both classes share. A text is judged by how much
-likelier it is, per word, under the toxic model, as a whole and in its most toxic stretch.
+Both are interpolated Kneser-Ney models of the characters in words, so they also know the
+inflected forms of an insult. The next character is likely if it was often seen in the class
+after the same characters. Whatever is rare in the class falls back on shorter contexts, whose
+counts both classes share. A text is judged by how much likelier its words are under the
+toxic model, in relation to its length.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,14 @@ from tallyline.sources.tables import read_table
 
 ship_by_value(__name__)
 
-# Bounds of the model that every machine gets. Counts cover all labelled documents; words
-# and pairs beyond the bounds are left to the shared counts.
-VOCABULARY = 1 << 16
-PAIRS = 1 << 20
+ORDER = 9  # characters of the longest expressions, the predicted one included
+# The model that every machine gets has at most so many expressions, those most frequent in
+# either class. Counts cover all labelled documents; other expressions fall back.
+EXPRESSIONS = 1 << 18
 CALIBRATION_ROWS = 20_000
-DISCOUNT = 0.75
-STRETCH = 32
+DISCOUNT = 2  # occurrences in a class that don't yet count for an expression
+SHARED_DISCOUNT = 0.75
+TELLING = 2  # log-likelihood ratio from which a word speaks for toxicity
 FOLDS = 5
 
 
@@ -37,129 +39,126 @@ def words_of(text: str) -> list[str]:
     return re.findall(r"\w+", text.lower())
 
 
+def expressions_of(word: str) -> list[str]:
+    """Each character of the word and its end, with the characters before it."""
+    marked = f"^{word}$"
+    return [marked[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(marked))]
+
+
 def fold(doc_id: Column, folds: int = FOLDS) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-class WordIds(dict):
-    """Word to its number in the vocabulary; words outside share the number after the last."""
+def shared_likelihoods(expressions: list[str]) -> np.ndarray:
+    """P(last character | those before it but the first), from continuation counts.
 
-    def __init__(self, hashes: np.ndarray):
+    A shorter expression counts once for each different character seen before it.
+    """
+    levels, kinds = [], set(expressions)
+    for size in range(ORDER - 1, 0, -1):
+        counts = Counter(x[-size:] for x in kinds)
+        kinds = set(counts)
+        levels.append(counts)
+    known: dict[str, float] = {}
+    for counts in reversed(levels):
+        total, different = Counter(), Counter()
+        for x, n in counts.items():
+            total[x[:-1]] += n
+            different[x[:-1]] += 1
+        for x, n in sorted(counts.items(), key=lambda item: len(item[0]), reverse=True):
+            lower = known.get(x[1:], 1e-3)
+            known[x] = (max(n - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * different[x[:-1]] * lower) / total[x[:-1]]
+    return np.array([known[x[1:]] for x in expressions])
+
+
+class Ratios(dict):
+    """Word to its log-likelihood ratio, toxic to ordinary; kept for words already seen."""
+
+    def __init__(self, expressions: dict[str, float], contexts: dict[str, float]):
         super().__init__()
-        self.known = {int(h): i for i, h in enumerate(hashes)}
+        self.expressions, self.contexts = expressions, contexts
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str) -> float:
         if len(self) > 500_000:
             self.clear()
-        self[word] = own = self.known.get(zlib.crc32(word.encode("utf-8", "surrogatepass")), len(self.known))
-        return own
-
-
-class Model:
-    """Log-likelihood ratios, toxic to ordinary, of words and pairs.
-
-    ``before[u]`` and ``alone[w]`` add up to the ratio of w after u for pairs that were
-    rarely seen; ``ratios`` holds the whole ratio of the pairs ``pairs``.
-    """
-
-    def __init__(self, hashes: np.ndarray, follows: np.ndarray, starts: np.ndarray, pairs: np.ndarray, seen: np.ndarray):
-        """By word: the number of different words before it (``follows``) and its pairs
-        (``starts``), each in ordinary and toxic documents. ``seen`` counts ``pairs``."""
-        n = len(hashes) + 1
-        self.hashes = hashes
-        shared = (follows.sum(1) + 1) / (follows.sum() + n)
-        total = np.maximum(follows.sum(0), 1)
-        cut = np.minimum(follows, DISCOUNT)
-        unigram = (follows - cut + (cut.sum(0) + (follows.sum(0) == 0)) * shared[:, None]) / total
-        u, w = np.divmod(pairs, n)
-        kept = np.maximum(seen - DISCOUNT, 0)
-        mass = np.stack([np.bincount(u, kept[:, c], n) for c in (0, 1)], 1)
-        context = np.maximum(starts, 1)
-        rest = np.clip(1 - mass / context, 1e-6, 1)
-        self.before = (np.log(rest[:, 1]) - np.log(rest[:, 0])).astype(np.float32)
-        self.alone = (np.log(unigram[:, 1]) - np.log(unigram[:, 0])).astype(np.float32)
-        both = np.log(kept / context[u] + rest[u] * unigram[w])
-        order = np.argsort(pairs)
-        self.pairs, self.ratios = pairs[order], (both[:, 1] - both[:, 0])[order].astype(np.float32)
-
-    def compare(self, text: str, ids: WordIds) -> tuple[float, float]:
-        """Mean ratio per word of the text, and of its most toxic stretch."""
-        own = np.fromiter(map(ids.__getitem__, words_of(text)), np.int64)
+        ratio = 0.0
+        for x in expressions_of(word):
+            own = self.expressions.get(x)
+            # unseen in both classes: only the weights of the shared fallback differ
+            ratio += self.contexts.get(x[:-1], 0.0) if own is None else own
+        self[word] = ratio
+        return ratio
+
+    def compare(self, text: str) -> tuple[float, float]:
+        """Mean ratio of the words, and the length-normalised evidence of telling ones."""
+        own = np.fromiter(map(self.__getitem__, words_of(text)), float)
         if not len(own):
             return 0.0, 0.0
-        n = len(self.hashes) + 1
-        ahead = np.concatenate(([n - 1], own[:-1]))
-        ratio = self.before[ahead] + self.alone[own]
-        if len(self.pairs):
-            pair = ahead * n + own
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            ratio = np.where(self.pairs[at] == pair, self.ratios[at], ratio)
-        sums = np.concatenate(([0.0], np.cumsum(ratio, dtype=np.float64)))
-        width = min(STRETCH, len(own))
-        return float(sums[-1] / len(own)), float((sums[width:] - sums[:-width]).max() / width)
-
-
-def _counted(keys: list[np.ndarray], toxic: list[np.ndarray]) -> pd.DataFrame:
-    every = np.concatenate(keys) if keys else np.zeros(0, np.int64)
-    key, inverse = np.unique(every, return_inverse=True)
-    n = np.bincount(inverse, minlength=len(key))
-    bad = np.bincount(inverse, np.concatenate(toxic) if toxic else None, len(key)).astype(np.int64) if len(key) else n
-    return pd.DataFrame({"item": key, "ordinary": n - bad, "toxic": bad})
-
-
-def _count(labelled: DataFrame, items_of) -> DataFrame:
-    """(item, ordinary, toxic): occurrences of each item in the documents of either class."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, toxic, held, read = [], [], 0, items_of()
-        for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"], strict=True):
-                keys.append(read(text))
-                toxic.append(np.full(len(keys[-1]), label))
-                held += len(keys[-1])
-                if held > 4_000_000:
-                    yield _counted(keys, toxic)
-                    keys, toxic, held = [], [], 0
-        yield _counted(keys, toxic)
+        return float(own.mean()), float(np.maximum(own - TELLING, 0).sum() / np.sqrt(len(own)))
 
-    counted = labelled.select("text", "toxic").mapInPandas(run, "item bigint, ordinary bigint, toxic bigint")
-    return counted.groupBy("item").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
+def ratios(seen: pd.DataFrame, before: pd.DataFrame, totals: np.ndarray) -> tuple[dict[str, float], dict[str, float]]:
+    """The tables of ``Ratios`` from the counts (item, ordinary, toxic) of expressions and of
+    their contexts. The larger class is scaled to the smaller, so that both fall back alike."""
+    scale = totals.min() / np.maximum(totals, 1)
+    contexts = {x: i for i, x in enumerate(before["item"])}
+    place = np.array([contexts[x[:-1]] for x in seen["item"]], np.int64)
+    total = np.maximum(before[["ordinary", "toxic"]].to_numpy(float) * scale, 1e-9)
+    own = np.maximum(seen[["ordinary", "toxic"]].to_numpy(float) * scale - DISCOUNT, 0)
+    known = np.stack([np.bincount(place, own[:, c], len(contexts)) for c in (0, 1)], 1)
+    rest = np.clip(1 - known / total, 1e-3, 1)
+    likely = own / total[place] + rest[place] * shared_likelihoods(list(seen["item"]))[:, None]
+    ratio = lambda p: np.log(p[:, 1] / p[:, 0]).tolist()
+    return dict(zip(seen["item"], ratio(likely), strict=True)), dict(zip(contexts, ratio(rest), strict=True))
 
-def train(labelled: DataFrame, vocabulary: int = VOCABULARY, pairs: int = PAIRS) -> Model:
-    """The model of ``labelled`` documents (text, toxic).
 
-    The vocabulary holds the words that are most frequent in either class. At most
-    ``vocabulary`` words and ``pairs`` pairs come to the driver.
-    """
+COUNTS = "item string, ordinary bigint, toxic bigint"
 
-    def words():
-        return lambda text: np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words_of(text)], np.int64)
 
-    counts = stage(_count(labelled, words), "words")
-    totals = counts.agg(F.sum("ordinary"), F.sum("toxic")).first()
-    share = F.greatest(*[F.col(c) / F.lit(max(t or 0, 1)) for c, t in zip(("ordinary", "toxic"), totals, strict=True)])
-    top = counts.where(F.col("ordinary") + F.col("toxic") > 1).orderBy(share.desc(), "item").limit(vocabulary).select("item")
-    hashes = np.sort(top.toPandas()["item"].to_numpy(np.int64))
-    n = len(hashes) + 1
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
-    def neighbours():
-        ids = WordIds(hashes)
 
-        def read(text: str) -> np.ndarray:
-            own = np.fromiter(map(ids.__getitem__, words_of(text)), np.int64)
-            return np.concatenate(([n - 1], own[:-1])) * n + own if len(own) else own
+def _frame(ordinary: Counter, toxic: Counter) -> pd.DataFrame:
+    items = list(ordinary.keys() | toxic.keys())
+    return pd.DataFrame({"item": pd.Series(items, dtype=object), "ordinary": [ordinary[x] for x in items], "toxic": [toxic[x] for x in items]})
 
-        return read
 
-    seen = stage(_count(labelled, neighbours), "pairs")
-    follows, starts = np.zeros((n, 2)), np.zeros((n, 2))
-    after = seen.groupBy((F.col("item") % n).alias("id")).agg(F.count_if(F.col("ordinary") > 0), F.count_if(F.col("toxic") > 0)).toPandas()
-    follows[after["id"]] = after.iloc[:, 1:]
-    first = seen.groupBy(F.floor(F.col("item") / n).alias("id")).agg(F.sum("ordinary"), F.sum("toxic")).toPandas()
-    starts[first["id"]] = first.iloc[:, 1:]
-    often = seen.where(F.col("ordinary") + F.col("toxic") > 2).orderBy((F.col("ordinary") + F.col("toxic")).desc(), "item").limit(pairs).toPandas()
-    return Model(hashes, follows, starts, often["item"].to_numpy(np.int64), often[["ordinary", "toxic"]].to_numpy(float))
+def train(labelled: DataFrame, expressions: int = EXPRESSIONS) -> tuple[dict[str, float], dict[str, float]]:
+    """The tables of ``Ratios`` learnt from ``labelled`` documents (text, toxic)."""
+
+    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter(), Counter()
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                counts[toxic].update(words_of(text))
+            if sum(map(len, counts)) > 500_000:
+                yield _frame(*counts)
+                counts = Counter(), Counter()
+        yield _frame(*counts)
+
+    def count_expressions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter(), Counter()
+        for batch in batches:
+            for word, *own in zip(batch["item"], batch["ordinary"], batch["toxic"], strict=True):
+                for x in expressions_of(word):
+                    for count, n in zip(counts, own, strict=True):
+                        if n:
+                            count[x] += n
+            if sum(map(len, counts)) > 500_000:
+                yield _frame(*counts)
+                counts = Counter(), Counter()
+        yield _frame(*counts)
+
+    words = _summed(labelled.select("text", "toxic").mapInPandas(count_words, COUNTS))
+    seen = stage(_summed(words.mapInPandas(count_expressions, COUNTS)), "expressions")
+    totals = [n or 0 for n in seen.agg(F.sum("ordinary"), F.sum("toxic")).first()]
+    share = F.greatest(F.col("ordinary") / F.lit(max(totals[0], 1)), F.col("toxic") / F.lit(max(totals[1], 1)))
+    top = stage(seen.orderBy(share.desc(), "item").limit(expressions), "top")
+    context = F.left("item", F.length("item") - 1)
+    kept = F.broadcast(top.select(context.alias("item")).distinct())  # at most ``expressions`` rows
+    before = _summed(seen.select(context.alias("item"), "ordinary", "toxic").join(kept, "item"))
+    return ratios(top.toPandas(), before.toPandas(), np.array(totals, float))
 
 
 def calibrate(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -180,33 +179,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``labels`` (doc_id, toxic) are the ones to learn from. Seven eighths of them give the
     models' counts, and at most CALIBRATION_ROWS of the rest turn ratios into probabilities.
-    Documents without words have ratio 0. Without labels of both classes every score is the
-    share of toxic ones, or 0.5 without any. Labels that are null or of an unknown document
+    Documents without words have ratio 0. With too few labels to tell the classes apart, all
+    scores are close to the share of toxic ones, or 0.5 without any labels. Labels that are null or of an unknown document
     teach nothing; a document with differing labels counts as toxic.
     """
+    spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     known = stage(known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0), "labels")
     labelled = keyed(docs).select("key.doc_id", "text").join(broadcast_if_small(known), "doc_id")
-    model = train(labelled.where("not apart"))
-
-    def compare(text: pd.Series) -> np.ndarray:
-        ids = WordIds(model.hashes)
-        return np.array([model.compare(t, ids) for t in text]).reshape(-1, 2)
+    model = spark.sparkContext.broadcast(train(labelled.where("not apart")))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Ratios(*model.value)
         for batch in batches:
-            x = compare(batch["text"])
-            yield pd.DataFrame({"whole": x[:, 0], "peak": x[:, 1], "toxic": batch["toxic"]})
+            x = np.array([own.compare(t) for t in batch["text"]]).reshape(-1, 2)
+            yield pd.DataFrame({"whole": x[:, 0], "telling": x[:, 1], "toxic": batch["toxic"]})
 
     sample = labelled.where("apart").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS)
-    rows = sample.select("text", "toxic").mapInPandas(measure, "whole double, peak double, toxic int").toPandas()
-    weights = calibrate(rows[["whole", "peak"]].to_numpy(float), rows["toxic"].to_numpy(float))
+    rows = sample.select("text", "toxic").mapInPandas(measure, "whole double, telling double, toxic int").toPandas()
+    weights = calibrate(rows[["whole", "telling"]].to_numpy(float), rows["toxic"].to_numpy(float))
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ids = WordIds(model.hashes)
+        own = Ratios(*model.value)
         for text in texts:
-            x = np.array([model.compare(t, ids) for t in text]).reshape(-1, 2)
+            x = np.array([own.compare(t) for t in text]).reshape(-1, 2)
             yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights[:2] + weights[2], -60, 60))))
 
     return docs.select(F.struct("*").alias("row"), score(text_of(docs)).alias("score"))
