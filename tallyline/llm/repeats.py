@@ -162,6 +162,21 @@ def _crowded_windows(parts: DataFrame, length: int) -> DataFrame:
     return windows.join(common, ["gram", "hash"]).select("doc_id", "twin", "start", F.lit(1).alias("windows"))
 
 
+def _merged(spans: pd.Series) -> pd.Series:
+    """Sorted runs of windows, with those that touch or overlap made one."""
+    out = []
+    for own in spans:
+        runs = []
+        for s in own:
+            end = s["start"] + s["windows"]
+            if runs and s["start"] <= runs[-1][1]:
+                runs[-1][1] = max(runs[-1][1], end)
+            else:
+                runs.append([s["start"], end])
+        out.append([{"start": a, "windows": b - a} for a, b in runs])
+    return pd.Series(out)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, block: int = BLOCK) -> DataFrame:
     """(key, spans): start and number of windows of ``length`` bytes that occur elsewhere too."""
     texts = keyed(docs).select("key.*", "text")
@@ -183,7 +198,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, bl
     few = _shared_windows(parts.where(F.col("kinds") <= crowd), length)
     many = _crowded_windows(parts.where(F.col("kinds") > crowd), length)
     spans = whole.union(few).union(many)
-    return spans.groupBy(F.struct("doc_id", "twin").alias("key")).agg(F.array_sort(F.collect_set(F.struct("start", "windows"))).alias("spans"))
+    owned = spans.groupBy(F.struct("doc_id", "twin").alias("key")).agg(F.array_sort(F.collect_set(F.struct("start", "windows"))).alias("spans"))
+    return owned.select("key", F.pandas_udf(_merged, "array<struct<start:bigint,windows:bigint>>")("spans").alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD, block: int = BLOCK) -> DataFrame:
