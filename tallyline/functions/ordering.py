@@ -6,27 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_position(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
-    """``df`` with ``name`` = 1-based rank of each row in ``order`` (which must be unique).
+def position_in_time(df: DataFrame, time: str, tie: str, name: str = "position") -> DataFrame:
+    """``df`` with ``name`` = 1-based rank of each row by ``time``, then ``tie`` (together unique).
 
-    Rows are range-partitioned on the order and sorted within partitions; each
-    partition's row count is aggregated (one small row per partition) and turned into
-    an offset, so no task ever sees more than its own partition.
+    Rows are ranked within their hour, and the number of rows in all earlier hours is added.
+    Only those counts, one row per hour, are summed in one task. Rows without a time come first.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    tagged = tagged.select("*", (F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)).alias("_local"))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
-    out = tagged.join(F.broadcast(offsets), "_part", "left")
-    return out.select(
-        *[c for c in df.columns],
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + 1).cast("bigint").alias(name),
+    hours = df.withColumn("_hour", F.coalesce(F.date_trunc("hour", time), F.lit("0001-01-01").cast("timestamp")))
+    before = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hours.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_hour", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
     )
+    within = F.row_number().over(Window.partitionBy("_hour").orderBy(time, tie))
+    ranked = hours.withColumn("_within", within).join(offsets, "_hour")
+    return ranked.select(*df.columns, (F.col("_before") + F.col("_within")).cast("bigint").alias(name))

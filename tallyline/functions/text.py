@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 CARRIERS = ("AAPT", "Telstra", "Optus", "Vocus", "Megaport", "Equinix")
 
 # One CSV field: either a double-quoted field (quotes doubled inside) or an unquoted run
-# without commas. Each match starts at the beginning of the record or right after a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# without commas. Each match starts with the comma before the field; the record gets one too,
+# so that an empty first field takes a character and the search goes on right after it.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # A valid amount: optional minus, 1-12 integer digits, optional point and 1-6 fraction digits.
 AMOUNT_PATTERN = r"^-?[0-9]{1,12}(\.[0-9]{1,6})?$"
@@ -43,7 +44,7 @@ def split_csv(col: Column) -> Column:
     fields are returned untouched (no trimming). Quoted commas and newlines stay inside
     their field.
     """
-    raw = F.regexp_extract_all(col, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda x: F.when(

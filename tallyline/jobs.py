@@ -1,20 +1,23 @@
 """Runnable jobs: each takes a Spark session and the folder holding the input tables.
 
-Every job reads whole tables (``<tables_dir>/<name>.parquet``) and returns a lazy
-DataFrame; the caller decides whether to collect, count or write it.
+Every job reads whole tables (``<tables_dir>/<name>.parquet``) and returns a DataFrame; the
+caller decides whether to collect, count or write it. Jobs that need a stage several times
+write it to the shared folder before they return.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import (
-    accounting, attempts, carriers, envelopes, landing, matching, reports, runs, ticket_events, tickets,
+    accounting, attempts, carriers, envelopes, landing, matching, publication, reports, runs, ticket_events, tickets,
 )
 from tallyline.operators import lines as line_ops
 from tallyline.plans.reconciliation import Reconciliation
-from tallyline.session import configure
+from tallyline.session import checkpoint_root, configure
 from tallyline.sources.tables import read_table
 
 
@@ -69,12 +72,12 @@ def classify_source_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed invoice line per charge record."""
-    return _recon(spark, tables_dir).lines
+    return _recon(spark, tables_dir).normalized
 
 
 def normalize_service_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and normalized service id of each invoice line."""
-    return line_ops.normalize_service_ids(_recon(spark, tables_dir).lines)
+    return line_ops.normalize_service_ids(_recon(spark, tables_dir).normalized)
 
 
 def pick_description(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,17 +87,22 @@ def pick_description(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_billing_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The billing window of each invoice line."""
-    return line_ops.derive_billing_window(_recon(spark, tables_dir).lines)
+    return line_ops.derive_billing_window(_recon(spark, tables_dir).normalized)
 
 
 def parse_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Amount text of each line as an exact decimal, or invalid."""
-    return line_ops.parse_amounts(_recon(spark, tables_dir).lines)
+    return line_ops.parse_amounts(_recon(spark, tables_dir).normalized)
 
 
 def round_equinix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equinix lines rounded half-up to cents, each with its residue."""
-    return line_ops.round_equinix_lines(_recon(spark, tables_dir).lines)
+    return line_ops.round_equinix_lines(_recon(spark, tables_dir).normalized)
+
+
+def invalid_amount_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One fatal finding per invoice line whose amount is no plain decimal number."""
+    return line_ops.invalid_amount_findings(_recon(spark, tables_dir).normalized)
 
 
 # --- accounting --------------------------------------------------------------------------
@@ -114,6 +122,13 @@ def aggregate_usage_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def usage_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which aggregated line each usage line of a clean package went into."""
+    r = _recon(spark, tables_dir)
+    clean = r.lines.join(accounting.clean_packages(r.quarantine), "package_id", "left_semi")
+    return accounting.usage_lineage(clean, accounting.aggregate_usage_by_rule(clean))
+
+
 def row_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per package: every record accounted for by class, and the balance check."""
     r = _recon(spark, tables_dir)
@@ -143,7 +158,7 @@ def carrier_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usage_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate amount quantiles per carrier and month."""
-    return reports.usage_amount_quantiles(_recon(spark, tables_dir).lines)
+    return reports.usage_amount_quantiles(_recon(spark, tables_dir).normalized)
 
 
 def new_and_ceased_services(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,6 +183,11 @@ def route_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.route_packages(_recon(spark, tables_dir).landed)
 
 
+def select_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed file that each run request means: one, none or ambiguous, never the latest."""
+    return landing.select_source(_recon(spark, tables_dir).landed, _t(spark, tables_dir, "run_requests"))
+
+
 # --- matching ----------------------------------------------------------------------------
 
 def read_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +238,12 @@ def exception_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _recon(spark, tables_dir).evidence
 
 
+def unbilled_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services that suppliers charge for but that no billing record covers in any month."""
+    r = _recon(spark, tables_dir)
+    return matching.unbilled_services(r.parsed, r.pairs)
+
+
 # --- reports -----------------------------------------------------------------------------
 
 def raw_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,13 +277,44 @@ def invoice_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.invoice_month_summary(_recon(spark, tables_dir).report_rows)
 
 
-def reconcile_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reconciliation result over all landed invoices (the raw report)."""
-    return _recon(spark, tables_dir).raw
+def reconcile_invoices(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The reconciliation run: publishes parsed lines and the raw report, and returns the report.
 
+    ``output`` names the folder to publish in (see ``publish``).
+    """
+    r = _recon(spark, tables_dir)
+    publish(r, output)
+    return r.raw
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name)
+
+def publish(r: Reconciliation, output: str | None = None) -> str:
+    """Write parsed lines, the raw report and a manifest of their files; returns the folder.
+
+    Without ``output`` it is a new folder in the session's shared folder. A rerun into the same
+    folder replaces the partitions it writes.
+    """
+    output = output or f"{checkpoint_root(r.spark)}/outputs/{uuid.uuid4().hex}"
+    publication.write_by_month(r.parsed, f"{output}/parsed-output")
+    publication.write_by_month(r.report_rows, f"{output}/reconciled-output")
+    publication.list_outputs(r.spark, output).write.mode("overwrite").parquet(f"{output}/manifest")
+    return output
+
+
+def write_outputs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a reconciliation and count the rows in each written partition."""
+    output = publish(_recon(spark, tables_dir), output)
+    parsed = publication.written_rows(spark, f"{output}/parsed-output", "parsed")
+    return parsed.union(publication.written_rows(spark, f"{output}/reconciled-output", "report"))
+
+
+def verify_publication(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Publish a reconciliation and check its files against the manifest."""
+    return verify_outputs(spark, publish(_recon(spark, tables_dir), output))
+
+
+def verify_outputs(spark: SparkSession, output: str) -> DataFrame:
+    """Each file published in ``output`` or named by its manifest: verified, altered, missing or extra."""
+    return publication.verify_files(spark.read.parquet(f"{output}/manifest"), publication.list_outputs(spark, output))
 
 
 # --- reconciliation runs -------------------------------------------------------------------
@@ -423,4 +480,9 @@ def scan_prohibited_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validator's verdict per envelope."""
-    return envelopes.validate_envelopes(spark, _t(spark, tables_dir, "envelopes"))
+    return envelopes.validate_envelopes(spark, _t(spark, tables_dir, "envelopes"), _t(spark, tables_dir, "policies"))
+
+
+def check_operation_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rule of an operation that an envelope's parameters or intended state break."""
+    return envelopes.check_operation_fields(_t(spark, tables_dir, "envelopes"), _t(spark, tables_dir, "policies"))

@@ -15,6 +15,8 @@ from tallyline.operators.carriers import UNKNOWN_LAYOUTS, member_catalog
 from tallyline.operators.landing import route_packages, unsafe_archive_packages
 
 TOTAL_TYPE = "decimal(24,6)"
+# What usage lines of a package share when they are aggregated into one.
+USAGE_GROUP = ("service_id_normalized", "period_start", "period_end")
 
 # Every fatal finding code a package can carry.
 FATAL_CODES = (
@@ -146,15 +148,21 @@ def row_accounting(annotated: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if(F.col("row_class") == "reference").alias("reference"),
         F.count_if(F.col("row_class") == "suppressed").alias("suppressed"),
     )
-    usage = lines.filter((F.col("provider") == "AAPT") & (F.col("record_type") == "rec010"))
+    # counted from the lines themselves, so that a lost line unbalances its package
+    usage = F.coalesce((F.col("provider") == "AAPT") & (F.col("record_type") == "rec010"), F.lit(False))
     agg = (
-        usage.groupBy("package_id", "service_id_normalized", "period_start", "period_end")
+        lines.withColumn("usage", usage)
+        .groupBy("package_id", "usage", *[F.when(F.col("usage"), F.col(c)).alias(c) for c in USAGE_GROUP])
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("package_id")
-        .agg(F.sum("n").alias("aggregation_in"), F.count(F.lit(1)).alias("aggregation_out"))
+        .agg(
+            F.sum(F.when(F.col("usage"), F.col("n"))).alias("aggregation_in"),
+            F.count_if("usage").alias("aggregation_out"),
+            F.sum(F.when(~F.col("usage"), F.col("n"))).alias("passthrough"),
+        )
     )
-    out = counts.join(agg, "package_id", "left").fillna(0, ["aggregation_in", "aggregation_out"])
-    passthrough = F.col("charge") - F.col("aggregation_in")
+    out = counts.join(agg, "package_id", "left").fillna(0, ["aggregation_in", "aggregation_out", "passthrough"])
+    passthrough = F.col("passthrough")
     return out.select(
         "package_id", "raw", "charge", "reference", "suppressed",
         F.col("aggregation_in").cast("bigint").alias("aggregation_in"),
@@ -164,7 +172,6 @@ def row_accounting(annotated: DataFrame, lines: DataFrame) -> DataFrame:
         (
             (F.col("raw") == F.col("charge") + F.col("reference") + F.col("suppressed"))
             & (F.col("charge") == passthrough + F.col("aggregation_in"))
-            & (passthrough >= 0)
         ).alias("balanced"),
     )
 

@@ -177,15 +177,18 @@ def annotate_records(records: DataFrame, landed: DataFrame, catalog: DataFrame |
         & field(F.col("fields"), 2).rlike(PDF_PERIOD),
         F.lit(False),
     )
-    header_row = (F.col("row_no") == 0) & F.col("layout").isin(*_HEADED)
+    # CSV and sheet members start with a header whatever becomes of their other rows
+    paged = F.lower(F.col("member_path")).rlike(r"\.(dat|pdf)$") | F.coalesce(F.lower(F.col("media_type")) == "pdf", F.lit(False))
+    headed = F.col("layout").isin(*_HEADED) | (F.col("layout").isin("no_provider", "unsupported") & ~paged)
+    header_row = (F.col("row_no") == 0) & headed
     eq_blocked = F.coalesce(F.col("pkg_has_unsupported"), F.lit(False)) | F.coalesce(
         F.col("pkg_has_bad_detail"), F.lit(False)
     )
     cls = (
-        F.when(F.col("layout") == "no_provider", _cls("suppressed", "UNKNOWN_PROVIDER"))
+        F.when(header_row, _cls("reference"))
+        .when(F.col("layout") == "no_provider", _cls("suppressed", "UNKNOWN_PROVIDER"))
         .when(F.col("layout") == "unsupported", _cls("suppressed", "UNSUPPORTED_FORMAT"))
         .when(F.col("layout") == "equinix_summary", _cls("reference"))
-        .when(header_row, _cls("reference"))
         .when(
             F.col("layout") == "aapt",
             F.when(F.col("family") == "rec001", _cls("reference"))
@@ -254,7 +257,6 @@ def ingest_aapt(annotated: DataFrame) -> DataFrame:
         F.when(fam == "rec010", _f(4)).alias("units"),
         F.when(svc_fam | (fam == "rec010"), _f(5))
         .when(fam == "rec004", _f(4))
-        .when(fam == "rec001", _f(3))
         .alias("amount_text"),
         F.coalesce(F.col("pkg_has_rec001"), F.lit(False)).alias("has_rec001"),
     )

@@ -19,6 +19,11 @@ MAX_LENGTH = 32_768
 MAX_STRING = 4_096
 MIN_ASSERTION = 32
 INVALID = "INVALID_EXECUTION_ENVELOPE"
+SCHEMA_VERSION = "1.0"
+OPERATION_NAME = r"\A[a-z][a-z0-9_]*\z"
+# Bounds of an operation's own fields where its rules set none.
+MAX_FIELD = 512
+MAX_ITEMS = 64
 
 # Fields every mode requires, then what each mode adds.
 BASE_FIELDS = (
@@ -45,13 +50,13 @@ ASSERTION_FIELDS = (
     "execution_tenant_assertion.assertion",
 )
 # Three dot-joined segments of 20 or more URL-safe characters: a bearer-token shape.
-TOKEN_SHAPE = r"[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{20,}"
-# Key fragments that mark secret-bearing names (matched case-insensitively).
+TOKEN_SHAPE = r"\A[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{20,}\z"
+# Key fragments that mark secret-bearing names, in any case; a space also stands for an
+# underscore, a hyphen or nothing.
 PROHIBITED_NAMES = (
     "password", "passwd", "secret", "token", "authorization", "private key", "certificate",
     "credential", "cookie", "graph url", "graph body", "graph query", "graph scope", "shell", "command",
 )
-MAX_DEPTH = 64
 
 
 def parsed_envelopes(envelopes: DataFrame) -> DataFrame:
@@ -169,11 +174,7 @@ def check_plan_approval_agreement(envelopes: DataFrame) -> DataFrame:
 
 
 def _name_hit(key: Column) -> Column:
-    k = F.lower(key)
-    hit = F.lit(False)
-    for frag in PROHIBITED_NAMES:
-        hit = hit | k.contains(frag)
-    return hit
+    return key.rlike("(?i)" + "|".join(PROHIBITED_NAMES).replace(" ", "[ _-]?"))
 
 
 def scan_prohibited_content(spark: SparkSession, envelopes: DataFrame) -> DataFrame:
@@ -187,14 +188,13 @@ def scan_prohibited_content(spark: SparkSession, envelopes: DataFrame) -> DataFr
     view = "_tallyline_scan_docs"
     docs.createOrReplaceTempView(view)
     walked = spark.sql(f"""
-        WITH RECURSIVE walk(document_id, path, key, v, depth) AS (
-          SELECT document_id, '$', CAST(NULL AS STRING), v, 0 FROM {view}
+        WITH RECURSIVE walk(document_id, path, key, v) AS (
+          SELECT document_id, '$', CAST(NULL AS STRING), v FROM {view}
           UNION ALL
           SELECT w.document_id,
                  CASE WHEN e.key IS NULL THEN concat(w.path, '[', e.pos, ']') ELSE concat(w.path, '.', e.key) END,
-                 e.key, e.value, w.depth + 1
+                 e.key, e.value
           FROM walk w, LATERAL variant_explode(w.v) AS e
-          WHERE w.depth < {MAX_DEPTH}
         )
         SELECT document_id, path, key, v FROM walk
     """)
@@ -212,12 +212,82 @@ def scan_prohibited_content(spark: SparkSession, envelopes: DataFrame) -> DataFr
     return walked.select("document_id", "path", F.explode(kinds).alias("kind"))
 
 
-def validate_envelopes(spark: SparkSession, envelopes: DataFrame) -> DataFrame:
+def _problems(rule: Column, value: Column) -> Column:
+    """What is wrong with the VARIANT ``value`` of a field under its ``rule``, in order."""
+    kind = F.schema_of_variant(value)
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    items = F.when(kind.startswith("ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    typed = (
+        F.when(rule["value_type"] == "string", kind == "STRING")
+        .when(rule["value_type"] == "boolean", kind == "BOOLEAN")
+        .when(rule["value_type"] == "array", kind.startswith("ARRAY"))
+        .otherwise(False)
+    )
+    whole = F.concat(F.lit(r"\A(?:"), rule["pattern"], F.lit(r")\z"))
+    found = F.array(
+        F.when(F.to_json(value) != rule["const_value"], "constant"),
+        F.when(F.length(text) > F.coalesce(rule["max_length"], F.lit(MAX_FIELD)), "length"),
+        F.when(~F.rlike(text, whole), "pattern"),
+        F.when(F.size(items) > F.coalesce(rule["max_items"], F.lit(MAX_ITEMS)), "items"),
+        F.when(F.exists(items, lambda x: F.schema_of_variant(x) != "STRING"), "item_type"),
+    )
+    return (
+        F.when(value.isNull(), F.array(F.when(rule["required"], "missing")))
+        .when(~typed, F.array(F.lit("type")))
+        .otherwise(found)
+    )
+
+
+def check_operation_fields(envelopes: DataFrame, policies: DataFrame) -> DataFrame:
+    """One row (document_id, operation, section, field, problem) per broken rule of the operation.
+
+    The rules for an operation's parameters and intended state are in ``policies``. problem is
+    missing, unknown, type, constant, length, pattern, items (too many) or item_type. Documents
+    whose operation has no rules, and sections that are no objects, give no rows.
+    """
+    rules = policies.filter(F.col("kind") == "operation").select(F.col("name").alias("operation"), "fields")
+    v = F.col("v")
+    sections = F.array(*[
+        F.struct(F.lit(s).alias("section"), F.try_variant_get(v, f"$.{s}", "map<string,variant>").alias("held"))
+        for s in ("parameters", "intended_state")
+    ])
+    parts = objects(envelopes).select("document_id", string_at(v, "$.operation").alias("operation"), F.inline(sections))
+    held = parts.filter(F.col("held").isNotNull()).join(rules, "operation").withColumn(
+        "fields", F.filter("fields", lambda f: f["section"] == F.col("section"))
+    )
+    unknown = F.transform(
+        F.array_except(F.map_keys("held"), F.transform("fields", lambda f: f["field"])),
+        lambda k: F.struct(k.alias("field"), F.lit("unknown").alias("problem")),
+    )
+    broken = F.flatten(F.transform("fields", lambda f: F.transform(
+        F.array_compact(_problems(f, F.try_element_at("held", f["field"]))),
+        lambda p: F.struct(f["field"].alias("field"), p.alias("problem")),
+    )))
+    return held.select("document_id", "operation", "section", F.inline(F.concat(unknown, broken)))
+
+
+def validate_envelopes(spark: SparkSession, envelopes: DataFrame, policies: DataFrame) -> DataFrame:
     """The validator's verdict per document: valid, safe reason code and ordered errors.
 
-    Errors come in section order: size and syntax, fields, identifiers, assertions,
-    plan and approval agreement, then prohibited content.
+    Errors come in section order: size and syntax, fields, versions and operation,
+    identifiers, assertions, plan and approval agreement, the operation's own fields, then
+    prohibited content. An operation that ``policies`` doesn't know is reported alone.
     """
+    v = F.col("v")
+    known = policies.filter(F.col("kind") == "operation").select(F.col("name").alias("operation"), F.lit(True).alias("supported"))
+    named = matches(string_at(v, "$.operation"), OPERATION_NAME)
+    versions = objects(envelopes).select(
+        "document_id", string_at(v, "$.operation").alias("operation"), named.alias("named"),
+        F.array_compact(F.array(*[
+            F.when(~F.coalesce(string_at(v, f"$.{f}") == SCHEMA_VERSION, F.lit(False)), F.lit(f"invalid {f}"))
+            for f in ("schema_version", "operation_schema_version")
+        ], F.when(~named, F.lit("invalid operation")))).alias("e_versions"),
+    ).join(known, "operation", "left").select(
+        "document_id", "e_versions", (F.col("named") & F.col("supported").isNull()).alias("unsupported")
+    )
+    own_fields = check_operation_fields(envelopes, policies).groupBy("document_id").agg(
+        F.array_sort(F.collect_list(F.concat_ws(" ", F.concat_ws(".", "section", "field"), "problem"))).alias("e_own")
+    )
     syntax = check_envelope_syntax(envelopes)
     fields = check_envelope_fields(envelopes).select(
         "document_id", "mode", "known_mode",
@@ -253,17 +323,18 @@ def validate_envelopes(spark: SparkSession, envelopes: DataFrame) -> DataFrame:
     out = (
         syntax.join(fields, "document_id", "left").join(ids, "document_id", "left")
         .join(asserts, "document_id", "left").join(agreement, "document_id", "left")
-        .join(secrets, "document_id", "left")
+        .join(secrets, "document_id", "left").join(versions, "document_id", "left").join(own_fields, "document_id", "left")
     )
     empty = F.array().cast("array<string>")
+    sections = ("e_fields", "e_versions", "e_ids", "e_assert", "e_plan", "e_own", "e_secret")
     errors = F.when(
         F.col("code").isNotNull(), F.array(F.lit("envelope is not a JSON object of 2 to 32768 characters"))
-    ).otherwise(F.concat(*[
-        F.coalesce(F.col(c), empty) for c in ("e_fields", "e_ids", "e_assert", "e_plan", "e_secret")
-    ]))
+    ).when(F.col("unsupported"), F.array(F.lit("operation is not supported"))).otherwise(
+        F.concat(*[F.coalesce(F.col(c), empty) for c in sections], F.when(F.col("known_mode"), empty).otherwise(F.array(F.lit("unknown mode"))))
+    )
     reason = (
-        F.when(F.size(errors) > 0, F.lit(INVALID))
-        .when(~F.col("known_mode"), F.lit(INVALID))
+        F.when(F.col("code").isNull() & F.col("unsupported"), F.lit("UNSUPPORTED_OPERATION"))
+        .when(F.size(errors) > 0, F.lit(INVALID))
         .when(F.col("mode") == "execute", F.lit("GENERIC_EXECUTE_NOT_PRODUCTION_PATH"))
         .otherwise(F.lit("VALID"))
     )

@@ -1,6 +1,6 @@
 """Invoice lines: one typed line per charge record, with provenance and billing window.
 
-``normalize_lines`` is the hub of the reconciliation side: accounting, matching and the
+Normalized lines are the hub of the reconciliation side: accounting, matching and the
 reports all start from it. It is one projection over the annotated records (a single
 scan and a single catalog join), so Catalyst keeps it in one codegen stage.
 """
@@ -19,7 +19,7 @@ from tallyline.functions.text import (
     parse_amount,
     parse_date,
 )
-from tallyline.operators.carriers import annotate_records, telstra_description
+from tallyline.operators.carriers import telstra_description
 
 LINE_COLUMNS = [
     "package_id", "member_path", "row_no", "provider", "record_type", "account",
@@ -148,21 +148,11 @@ def line_fields(charges: DataFrame) -> DataFrame:
         end.alias("period_end"),
         amount.alias("amount"),
         amount_text.alias("amount_text"),
-        # extras used by the subsidiary views; dropped by normalize_lines
+        # extras used by the subsidiary views; dropped from the normalized lines
         "layout", "fields", "record_text",
     )
 
 
-def lines_with_extras(records: DataFrame, landed: DataFrame) -> DataFrame:
-    annotated = annotate_records(records, landed)
-    return line_fields(annotated.filter(F.col("row_class") == "charge"))
-
-
-def normalize_lines(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """One typed invoice line per charge record of every package with a known provider."""
-    return lines_with_extras(records, landed).select(*LINE_COLUMNS)
-
-
 def normalize_service_ids(lines: DataFrame) -> DataFrame:
     return lines.select("package_id", "member_path", "row_no", "service_id_raw", "service_id_normalized")
 
@@ -206,10 +196,3 @@ def invalid_amount_findings(lines: DataFrame) -> DataFrame:
         "package_id", "member_path", "row_no",
         F.lit("INVALID_AMOUNT").alias("code"), F.lit(True).alias("fatal"),
     )
-
-
-__all__ = [
-    "LINE_COLUMNS", "classify_source_rows", "normalize_lines", "lines_with_extras", "line_fields",
-    "normalize_service_ids", "pick_description", "derive_billing_window", "parse_amounts",
-    "round_equinix_lines", "invalid_amount_findings",
-]

@@ -247,6 +247,19 @@ def amount_variance(matches: DataFrame, billing: DataFrame) -> DataFrame:
     )
 
 
+def unbilled_services(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Charged services none of whose lines reaches a billing record, with months and money."""
+    service = ["provider", "account", "service_id_normalized"]
+    reached = lines.select(*LINE_KEY, *service).join(pairs.select(*LINE_KEY), LINE_KEY, "left_semi").select(*service)
+    charged = lines.filter(F.col("account").isNotNull() & F.col("service_id_normalized").isNotNull())
+    month = F.trunc("period_start", "month")
+    return charged.join(reached.distinct(), service, "left_anti").groupBy(*service).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(24,6)").alias("amount"),
+        F.count_distinct(month).alias("months"), F.min(month).alias("first_month"), F.max(month).alias("last_month"),
+    )
+
+
 def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: int = EVIDENCE_LIMIT) -> DataFrame:
     """Bounded billing evidence per unresolved line: the first ``limit`` records by candidate id.
 
@@ -254,9 +267,10 @@ def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: in
     window, whatever its service. The cap is the feature (an investigation budget); the
     per-line total is counted exactly to set ``truncated``.
     """
-    lines = exception_lines.select(*LINE_KEY, "provider", "account", "period_start", "period_end")
-    lb = _bucketed_lines(lines, ["provider", "account"]).select(
-        *LINE_KEY, F.col("provider").alias("_p"), F.col("account").alias("_a"),
+    # lines of one account and window share their evidence, so it is gathered per window
+    window = ["provider", "account", "period_start", "period_end"]
+    lb = _bucketed_lines(exception_lines.select(*window).distinct(), ["provider", "account"]).select(
+        F.col("provider").alias("_p"), F.col("account").alias("_a"),
         F.col("period_start").alias("l_start"), F.col("period_end").alias("l_end"), "_month",
     )
     bb = _bucketed_billing(
@@ -269,11 +283,14 @@ def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: in
     pairs = lb.join(bb, ["_p", "_a", "_month"], "inner").filter(
         _overlaps(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end"))
         & (F.col("_month") == _first_shared_month(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end")))
-    ).select(*LINE_KEY, "candidate_id")
-    totals = pairs.groupBy(*LINE_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*LINE_KEY).orderBy("candidate_id")
+    ).select(
+        F.col("_p").alias("provider"), F.col("_a").alias("account"),
+        F.col("l_start").alias("period_start"), F.col("l_end").alias("period_end"), "candidate_id",
+    )
+    totals = pairs.groupBy(*window).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*window).orderBy("candidate_id")
     top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
-    return top.join(totals, LINE_KEY, "inner").select(
+    return exception_lines.select(*LINE_KEY, *window).join(top.join(totals, window), window).select(
         *LINE_KEY, "candidate_id", F.col("rank").cast("int").alias("rank"), (F.col("_n") > limit).alias("truncated"),
     )
 

@@ -176,9 +176,18 @@ def refined_report(raw: DataFrame, evidence: DataFrame, reviews: DataFrame | Non
 
 
 def check_report_preservation(raw: DataFrame, refined: DataFrame) -> DataFrame:
-    """Raw rows lost from, or added to, the refined report (compared on raw columns)."""
-    r = raw.select(*REPORT_COLUMNS)
-    f = refined.select(*REPORT_COLUMNS)
-    lost = r.exceptAll(f).select(F.lit("lost").alias("change"), "*")
-    added = f.exceptAll(r).select(F.lit("added").alias("change"), "*")
-    return lost.unionByName(added)
+    """Raw rows lost from, added to or changed in the refined report, compared on raw columns.
+
+    A line is the same row by its place in the source, a billing-only row by its record.
+    Changed rows are given as they are in the refined report.
+    """
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        record = F.when(F.col("row_kind") == "billing_only", F.col("candidate_id"))
+        return df.groupBy(F.struct("row_kind", *LINE_KEY, record.alias("record")).alias("row")).agg(
+            F.array_sort(F.collect_list(F.struct(*REPORT_COLUMNS))).alias(name)
+        )
+
+    both = rows(raw, "old").join(rows(refined, "new"), "row", "full_outer")
+    change = F.when(F.col("new").isNull(), "lost").when(F.col("old").isNull(), "added").when(F.col("new") != F.col("old"), "changed")
+    return both.select(change.alias("change"), F.inline(F.coalesce("new", "old"))).where("change is not null")

@@ -1,29 +1,20 @@
-"""Cutting lineage at the stages several outputs share."""
+"""Storing the stages that several outputs share."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame
 
-def has_checkpoint_dir(df: DataFrame) -> bool:
-    return bool(df.sparkSession.sparkContext.getCheckpointDir()) or bool(
-        df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    )
+from tallyline.session import checkpoint_root
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and continue from the copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a new Parquet table in the session's shared folder and read it back.
 
-    The copy is reliable storage, so losing an executor later never recomputes the
-    upstream plan, and downstream plans start from a short lineage. Without a checkpoint
-    folder the frame is persisted instead (memory, spilling to disk): later plans reuse
-    it, and a lost executor's blocks are recomputed from lineage.
+    Later plans start from the files: they read only the columns they need, and a lost
+    executor never sets off the work before them again.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df.persist(StorageLevel.MEMORY_AND_DISK)
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

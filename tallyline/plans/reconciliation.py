@@ -1,9 +1,8 @@
 """The reconciliation plan: every stage from landed records to the reports, as lazy frames.
 
 ``Reconciliation`` wires the operators together once so each job asks only for the
-frames it needs. Nothing runs until an action; a stage used by several outputs can be
-materialized with :meth:`Reconciliation.persist_lines` (a checkpoint in the shared
-checkpoint folder) when one job writes several outputs from it.
+frames it needs. Small or shared stages that one job reads several times (the member catalog,
+the lines, the candidate pairs) are written once to the shared folder; the rest is lazy.
 """
 
 from __future__ import annotations
@@ -62,24 +61,26 @@ class Reconciliation:
     def lines_x(self) -> DataFrame:
         return line_ops.line_fields(self.annotated.filter(F.col("row_class") == "charge"))
 
+    @cached_property
+    def normalized(self) -> DataFrame:
+        """Normalized lines as a lazy plan, for jobs that read them once."""
+        return self.lines_x.select(*line_ops.LINE_COLUMNS)
+
     @cached_property
     def lines(self) -> DataFrame:
-        """Normalized lines, materialized once: accounting, matching and reports share them."""
-        return materialize(self.lines_x.select(*line_ops.LINE_COLUMNS))
+        """Normalized lines written once, for jobs that read them several times."""
+        self.catalog = materialize(self.catalog, "members")
+        return materialize(self.normalized, "lines")
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return materialize(accounting.quarantine_packages(self.records, self.landed, self.lines, self.catalog))
+        lines = self.lines
+        return materialize(accounting.quarantine_packages(self.records, self.landed, lines, self.catalog), "quarantine")
 
     @cached_property
     def parsed(self) -> DataFrame:
         return materialize(accounting.parse_invoice_packages(self.lines, self.quarantine))
 
-    def persist_lines(self, path: str) -> None:
-        """Write the parsed lines once and read them back, cutting the parse lineage."""
-        self.parsed.write.mode("overwrite").parquet(path)
-        self.__dict__["parsed"] = self.spark.read.parquet(path)
-
     # matching -------------------------------------------------------------------------
     @cached_property
     def billing(self) -> DataFrame:
@@ -87,7 +88,7 @@ class Reconciliation:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return matching.retrieve_candidates(self.parsed, self.billing)
+        return materialize(matching.retrieve_candidates(self.parsed, self.billing))
 
     @cached_property
     def matches(self) -> DataFrame:

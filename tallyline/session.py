@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +17,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # the JSON walk is a recursive query whose total row count grows with the input
+    # the JSON walk is a recursive query: its rows grow with the input, its levels with the nesting
     "spark.sql.cteRecursionRowLimit": "-1",
+    "spark.sql.cteRecursionLevelLimit": "-1",
 }
 
 
@@ -48,12 +51,13 @@ def local_session(cores: int = 8, app_name: str = "tallyline", shuffle_partition
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach; the jobs never fall
-    back to a machine-local folder. A session without the setting is an error.
+    On a cluster this setting names storage every executor can reach, and a session without
+    it is an error. Only a session that runs in one process gets a new temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for durable job state")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
         value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for durable job state")
     return value

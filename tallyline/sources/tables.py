@@ -25,6 +25,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The named table of ``tables_dir``; a missing table is an error, never an empty frame."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    return read_table(spark, tables_dir, name).schema
