@@ -280,7 +280,7 @@ def invoice_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_invoices(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The reconciliation run: publishes parsed lines and the raw report, and returns the report.
 
-    ``output`` names the folder to publish in (see ``publish``).
+    ``output`` is the folder that publications are kept in (see ``publish``).
     """
     r = _recon(spark, tables_dir)
     publish(r, output)
@@ -288,23 +288,23 @@ def reconcile_invoices(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def publish(r: Reconciliation, output: str | None = None) -> str:
-    """Write parsed lines, the raw report and a manifest of their files; returns the folder.
+    """Write parsed lines, the raw report and a manifest of their files; returns their folder.
 
-    Without ``output`` it is a new folder in the session's shared folder. A rerun into the same
-    folder replaces the partitions it writes.
+    Every publication is a new folder in ``output``, or in the session's shared folder, so a
+    rerun appends to nothing and the files of earlier runs stay as they were.
     """
-    output = output or f"{checkpoint_root(r.spark)}/outputs/{uuid.uuid4().hex}"
-    publication.write_by_month(r.parsed, f"{output}/parsed-output")
-    publication.write_by_month(r.report_rows, f"{output}/reconciled-output")
-    publication.list_outputs(r.spark, output).write.mode("overwrite").parquet(f"{output}/manifest")
-    return output
+    folder = f"{output or checkpoint_root(r.spark) + '/outputs'}/{uuid.uuid4().hex}"
+    publication.write_by_month(r.parsed, f"{folder}/parsed-output")
+    publication.write_by_month(r.report_rows, f"{folder}/reconciled-output")
+    publication.list_outputs(r.spark, folder).write.parquet(f"{folder}/manifest")
+    return folder
 
 
 def write_outputs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Publish a reconciliation and count the rows in each written partition."""
-    output = publish(_recon(spark, tables_dir), output)
-    parsed = publication.written_rows(spark, f"{output}/parsed-output", "parsed")
-    return parsed.union(publication.written_rows(spark, f"{output}/reconciled-output", "report"))
+    folder = publish(_recon(spark, tables_dir), output)
+    parsed = publication.written_rows(spark, f"{folder}/parsed-output", "parsed")
+    return parsed.union(publication.written_rows(spark, f"{folder}/reconciled-output", "report"))
 
 
 def verify_publication(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -312,9 +312,9 @@ def verify_publication(spark: SparkSession, tables_dir: str, output: str | None
     return verify_outputs(spark, publish(_recon(spark, tables_dir), output))
 
 
-def verify_outputs(spark: SparkSession, output: str) -> DataFrame:
-    """Each file published in ``output`` or named by its manifest: verified, altered, missing or extra."""
-    return publication.verify_files(spark.read.parquet(f"{output}/manifest"), publication.list_outputs(spark, output))
+def verify_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file in a publication's ``folder`` or named by its manifest: verified, altered, missing or extra."""
+    return publication.verify_files(spark.read.parquet(f"{folder}/manifest"), publication.list_outputs(spark, folder))
 
 
 # --- reconciliation runs -------------------------------------------------------------------

@@ -26,6 +26,7 @@ def recon(spark):
         landed_row(5, "E1", "Equinix", "e.xlsx", "e.xlsx", "xlsx", None),
         landed_row(6, "T1", "Telstra", "t.csv", "t.csv", "csv", None),
         landed_row(7, "X1", "OptusVoice", "x.pdf", "x.pdf", "pdf", None),
+        landed_row(9, "X2", "Unknown Carrier", "x.csv", "x.csv", "csv", None),
         landed_row(8, "A2", "AAPT", "2.zip", "rec002_2.txt", "zip"),
     ]
     records = [
@@ -45,6 +46,8 @@ def recon(spark):
         ("T1", "t.csv", None, None, 0, "Account,Service,CALL_TYPE,Number Description 1,Number Description 2,Service Description 2,Start,End,Amount"),
         ("T1", "t.csv", None, None, 1, "0012,0400, ,ND1,,SD2,01/08/2024,31/08/2024, 15.00 "),
         ("X1", "x.pdf", None, 1, 0, "Invoice Number 1"),
+        ("X2", "x.csv", None, None, 0, "Account,Amount"),
+        ("X2", "x.csv", None, None, 1, "1,2.00"),
         ("A2", "rec002_2.txt", None, None, 0, "Account,Service,Description,From,To,Amount"),
         ("A2", "rec002_2.txt", None, None, 1, "0002,0001,Port,01/04/2024,30/04/2024,1e3"),
     ]
@@ -62,6 +65,8 @@ def test_every_record_is_classified_once(recon):
     assert classes[("X1", 0, "x.pdf")] == ("suppressed", "UNKNOWN_PROVIDER")
     assert classes[("A1", 1, "rec001_1.txt")] == ("reference", None)
     assert classes[("M1", 1, "m.csv")] == ("charge", None)
+    assert classes[("X2", 0, "x.csv")] == ("reference", None)
+    assert classes[("X2", 1, "x.csv")] == ("suppressed", "UNKNOWN_PROVIDER")
 
 
 def test_lines_fields_ids_windows_and_money(recon):
