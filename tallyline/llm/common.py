@@ -8,13 +8,12 @@ repeated verbatim get one common verdict.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.session import checkpoint_root
+from tallyline.plans.materialize import materialize as stage
 from tallyline.sources.tables import read_table
 
 
@@ -35,17 +34,6 @@ def keyed(df: DataFrame) -> DataFrame:
     return df.select(row_key(df).alias("key"), text_of(df).alias("text"))
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table in the session's shared folder and read it back.
-
-    Later plans start from the files, so a lost executor never sets off the work before
-    them again, and a table that several plans use is computed once.
-    """
-    path = f"{checkpoint_root(df.sparkSession)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once per row.
 
