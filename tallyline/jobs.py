@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import (
-    accounting, attempts, carriers, envelopes, landing, matching, publication, reports, runs, ticket_events, tickets,
+    accounting, attempts, carriers, envelopes, gates, landing, matching, publication, reports, run_requests, runs,
+    ticket_events, tickets,
 )
 from tallyline.operators import lines as line_ops
+from tallyline.plans.materialize import materialize
 from tallyline.plans.reconciliation import Reconciliation
 from tallyline.session import checkpoint_root, configure
 from tallyline.sources.tables import read_table
@@ -329,6 +331,53 @@ def run_stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_stage_durations(read_table(spark, tables_dir, "run_log"))
 
 
+def resolve_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested run's billing period and whether a differing request stops it."""
+    requests = _t(spark, tables_dir, "run_requests")
+    r = _recon(spark, tables_dir)
+    return run_requests.resolve_periods(requests, landing.select_source(r.landed, requests), r.normalized)
+
+
+def check_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice download manifest: what it fails to bind to the run's selected file."""
+    landed = _t(spark, tables_dir, "landed_files")
+    sources = landing.select_source(landed, _t(spark, tables_dir, "run_requests"))
+    return run_requests.check_provenance(_t(spark, tables_dir, "run_receipts"), sources, landed, landing.route_packages(landed))
+
+
+def verify_candidate_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per answer to a billing lookup: which parts differ from the frozen lookup."""
+    return run_requests.verify_candidate_binding(
+        _t(spark, tables_dir, "run_requests"), _t(spark, tables_dir, "lookup_responses"), _recon(spark, tables_dir).billing
+    )
+
+
+def process_run_requests(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every requested run from source selection to matching, or the first reason that stopped it.
+
+    Parsed lines are written before any billing lookup is checked, and stay when a run stops. Runs
+    that pass leave their raw report. Both lie in a new folder of ``output``, or of the session's
+    shared folder.
+    """
+    r = _recon(spark, tables_dir)
+    folder = f"{output or checkpoint_root(spark) + '/runs'}/{uuid.uuid4().hex}"
+    requests, receipts = _t(spark, tables_dir, "run_requests"), _t(spark, tables_dir, "run_receipts")
+    sources = materialize(landing.select_source(r.landed, requests), "sources")
+    chosen = sources.select("package_id").distinct()
+    publication.write_by_month(r.parsed.join(chosen, "package_id", "left_semi"), f"{folder}/parsed-output")
+    stops = materialize(run_requests.stop_codes(
+        requests, sources,
+        run_requests.started_runs(requests, sources, receipts),
+        run_requests.check_provenance(receipts, sources, r.landed, landing.route_packages(r.landed)),
+        r.quarantine,
+        run_requests.resolve_periods(requests, sources, r.lines),
+        run_requests.verify_candidate_binding(requests, _t(spark, tables_dir, "lookup_responses"), r.billing),
+    ), "stops")
+    passed = stops.filter(F.col("stop_code").isNull() & F.col("reconciles")).select("run_id", "package_id")
+    publication.write_by_month(r.report_rows.join(passed, "package_id"), f"{folder}/reconciled-output")
+    return run_requests.run_results(stops, r.matches)
+
+
 # --- change control --------------------------------------------------------------------------
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -393,6 +442,29 @@ def audit_change_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def check_enablement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request document and environment: what keeps its operation from being executed there."""
+    return gates.check_enablement(_t(spark, tables_dir, "envelopes"), _t(spark, tables_dir, "policies"))
+
+
+def evaluate_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticket: every gate that blocks a write, in checklist order."""
+    names = ("tickets", "tenant_map", "directory_users", "journal_entries", "claims", "ticket_events", "envelopes", "policies")
+    return gates.evaluate_gates(*[_t(spark, tables_dir, name) for name in names])
+
+
+def plan_ticket_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one next step of every eligible ticket."""
+    reports_in = _t(spark, tables_dir, "attempt_reports")
+    closable = attempts.decide_closeout(reports_in).filter("closable").join(reports_in, "report_id")
+    events = _t(spark, tables_dir, "ticket_events")
+    return gates.plan_ticket_run(
+        select_tickets(spark, tables_dir), _t(spark, tables_dir, "tickets"), tickets.latest_plans(_t(spark, tables_dir, "journal_entries")),
+        audit_change_tickets(spark, tables_dir), evaluate_gates(spark, tables_dir),
+        closable.select(F.col("ticket_sys_id").alias("sys_id")), gates.attempted_writes(_t(spark, tables_dir, "claims"), events),
+    )
+
+
 def tenant_mapping_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers whose tenant mapping would stop automation."""
     return tickets.tenant_mapping_issues(_t(spark, tables_dir, "tenant_map"))
