@@ -19,6 +19,7 @@ from tallyline.operators import (
 from tallyline.operators import lines as line_ops
 from tallyline.plans.materialize import materialize
 from tallyline.plans.reconciliation import Reconciliation
+from tallyline.plans.versions import resumable
 from tallyline.session import checkpoint_root, configure
 from tallyline.sources.tables import read_table
 
@@ -289,6 +290,18 @@ def reconcile_invoices(spark: SparkSession, tables_dir: str, output: str | None
     return r.raw
 
 
+def resume_reconciliation_run(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """The reconciliation report of run ``run_id``, continued from the stages it completed before.
+
+    Stages are kept under the run's own folder in the session's shared folder. Restart a run
+    with the inputs it started with; other inputs are another run.
+    """
+    configure(spark)
+    store = resumable(f"{checkpoint_root(spark)}/reconciliations/{run_id or uuid.uuid4().hex}")
+    r = Reconciliation(spark, tables_dir, store=store)
+    return reports.raw_report(store(r.report_rows, "report"))
+
+
 def publish(r: Reconciliation, output: str | None = None) -> str:
     """Write parsed lines, the raw report and a manifest of their files; returns their folder.
 

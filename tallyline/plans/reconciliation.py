@@ -7,6 +7,7 @@ the lines, the candidate pairs) are written once to the shared folder; the rest
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,17 @@ from tallyline.sources.tables import read_table
 
 
 class Reconciliation:
-    """Lazy frames of one reconciliation over the tables in ``tables_dir``."""
+    """Lazy frames of one reconciliation over the tables in ``tables_dir``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, mapping: matching.BillingMapping | None = None):
+    ``store`` writes a shared stage under a name and reads it back.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, mapping: matching.BillingMapping | None = None,
+                 store: Callable[[DataFrame, str], DataFrame] = materialize):
         self.spark = spark
         self.tables_dir = tables_dir
         self.mapping = mapping
+        self.store = store
 
     @classmethod
     def from_frames(cls, spark: SparkSession, records: DataFrame, landed: DataFrame, billing: DataFrame | None = None):
@@ -69,17 +75,17 @@ class Reconciliation:
     @cached_property
     def lines(self) -> DataFrame:
         """Normalized lines written once, for jobs that read them several times."""
-        self.catalog = materialize(self.catalog, "members")
-        return materialize(self.normalized, "lines")
+        self.catalog = self.store(self.catalog, "members")
+        return self.store(self.normalized, "lines")
 
     @cached_property
     def quarantine(self) -> DataFrame:
         lines = self.lines
-        return materialize(accounting.quarantine_packages(self.records, self.landed, lines, self.catalog), "quarantine")
+        return self.store(accounting.quarantine_packages(self.records, self.landed, lines, self.catalog), "quarantine")
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return materialize(accounting.parse_invoice_packages(self.lines, self.quarantine))
+        return self.store(accounting.parse_invoice_packages(self.lines, self.quarantine), "parsed")
 
     # matching -------------------------------------------------------------------------
     @cached_property
@@ -88,7 +94,7 @@ class Reconciliation:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return materialize(matching.retrieve_candidates(self.parsed, self.billing))
+        return self.store(matching.retrieve_candidates(self.parsed, self.billing), "pairs")
 
     @cached_property
     def matches(self) -> DataFrame:
