@@ -33,8 +33,9 @@ class Reconciliation:
         self.store = store
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, records: DataFrame, landed: DataFrame, billing: DataFrame | None = None):
-        self = cls(spark, "")
+    def from_frames(cls, spark: SparkSession, records: DataFrame, landed: DataFrame, billing: DataFrame | None = None,
+                    store: Callable[[DataFrame, str], DataFrame] = materialize):
+        self = cls(spark, "", store=store)
         self.__dict__["records"] = records
         self.__dict__["landed"] = landed
         if billing is not None:
