@@ -149,9 +149,15 @@ def duplicate_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounting.duplicate_charges(_recon(spark, tables_dir).annotated)
 
 
-def parse_invoice_packages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalized, aggregated invoice lines of every clean package."""
-    return _recon(spark, tables_dir).parsed
+def parse_invoice_packages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Normalized, aggregated invoice lines of every clean package, also published with their accounts.
+
+    ``output`` is the folder that publications are kept in (see ``publish_parsed``).
+    """
+    r = _recon(spark, tables_dir)
+    folder = publish_parsed(r, output)
+    publication.list_outputs(spark, folder, publication.OUTPUTS[:1]).write.parquet(f"{folder}/manifest")
+    return r.parsed
 
 
 def carrier_spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,12 +287,18 @@ def invoice_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_invoices(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """The reconciliation run: publishes parsed lines and the raw report, and returns the report.
+    """The reconciliation run: publishes everything it finds, and returns the raw report.
 
-    ``output`` is the folder that publications are kept in (see ``publish``).
+    ``output`` is the folder that publications are kept in (see ``publish``). Beside the usual
+    files, this run leaves its summary, the exceptions and a log of its stages. Nothing is
+    written back to the billing system.
     """
     r = _recon(spark, tables_dir)
-    publish(r, output)
+    folder = publish(r, output)
+    publication.log_stage(spark, folder, "persistence", "skipped")
+    reports.reconciliation_summary(r.raw).write.parquet(f"{folder}/summary")
+    r.exceptions.write.parquet(f"{folder}/exceptions")
+    publication.log_stage(spark, folder, "final_publication")
     return r.raw
 
 
@@ -302,15 +314,28 @@ def resume_reconciliation_run(spark: SparkSession, tables_dir: str, run_id: str
     return reports.raw_report(store(r.report_rows, "report"))
 
 
-def publish(r: Reconciliation, output: str | None = None) -> str:
-    """Write parsed lines, the raw report and a manifest of their files; returns their folder.
+def publish_parsed(r: Reconciliation, output: str | None = None) -> str:
+    """Write parsed lines, findings, row accounting and financial totals; returns their folder.
 
     Every publication is a new folder in ``output``, or in the session's shared folder, so a
     rerun appends to nothing and the files of earlier runs stay as they were.
     """
     folder = f"{output or checkpoint_root(r.spark) + '/outputs'}/{uuid.uuid4().hex}"
+    totals = materialize(accounting.financial_totals(r.annotated, r.lines), "totals")
+    totals.write.parquet(f"{folder}/financial-totals")
+    accounting.row_accounting(r.annotated, r.lines).write.parquet(f"{folder}/row-accounting")
+    accounting.run_findings(r.quarantine, totals).write.parquet(f"{folder}/findings")
+    publication.log_stage(r.spark, folder, "parsing_accounting")
     publication.write_by_month(r.parsed, f"{folder}/parsed-output")
+    publication.log_stage(r.spark, folder, "parsed_publication")
+    return folder
+
+
+def publish(r: Reconciliation, output: str | None = None) -> str:
+    """Write what ``publish_parsed`` does, then the raw report and a manifest; returns their folder."""
+    folder = publish_parsed(r, output)
     publication.write_by_month(r.report_rows, f"{folder}/reconciled-output")
+    publication.log_stage(r.spark, folder, "raw_report")
     publication.list_outputs(r.spark, folder).write.parquet(f"{folder}/manifest")
     return folder
 
@@ -446,13 +471,16 @@ def audit_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets.audit_claims(_t(spark, tables_dir, "claims"))
 
 
-def audit_change_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per ticket: failed gates in checklist order and readiness to claim."""
-    return tickets.audit_change_tickets(
-        _t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "tenant_map"),
-        _t(spark, tables_dir, "directory_users"), _t(spark, tables_dir, "journal_entries"),
-        _t(spark, tables_dir, "claims"),
-    )
+def audit_change_tickets(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Per ticket: failed gates in checklist order and readiness to claim.
+
+    Each run leaves its audit as a new folder in ``output``, or in the session's shared folder.
+    """
+    names = ("tickets", "tenant_map", "directory_users", "journal_entries", "claims")
+    audit = tickets.audit_change_tickets(*[_t(spark, tables_dir, name) for name in names])
+    folder = f"{output or checkpoint_root(spark) + '/ticket-audits'}/{uuid.uuid4().hex}"
+    audit.write.parquet(folder)
+    return spark.read.schema(audit.schema).parquet(folder)
 
 
 def check_enablement(spark: SparkSession, tables_dir: str) -> DataFrame:

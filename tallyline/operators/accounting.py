@@ -89,6 +89,16 @@ def quarantine_packages(
     return out.select("package_id", codes_col.alias("codes"), (F.size(codes_col) > 0).alias("quarantined"))
 
 
+def run_findings(quarantine: DataFrame, totals: DataFrame) -> DataFrame:
+    """(package_id, code, fatal): why packages are withheld, and warnings that withhold nothing.
+
+    The one warning is a header total that differs from the sum of the package's lines.
+    """
+    fatal = quarantine.select("package_id", F.explode("codes").alias("code"), F.lit(True).alias("fatal"))
+    differs = totals.where("header_difference <> 0")
+    return fatal.union(differs.select("package_id", F.lit("HEADER_TOTAL_DIFFERS").alias("code"), F.lit(False).alias("fatal")))
+
+
 def clean_packages(quarantine: DataFrame) -> DataFrame:
     return quarantine.filter(~F.col("quarantined")).select("package_id")
 
@@ -238,7 +248,7 @@ def parse_invoice_packages(lines: DataFrame, quarantine: DataFrame) -> DataFrame
 
 
 __all__ = [
-    "FATAL_CODES", "package_findings", "quarantine_packages", "clean_packages",
+    "FATAL_CODES", "package_findings", "quarantine_packages", "run_findings", "clean_packages",
     "aggregate_usage_by_rule", "usage_lineage", "row_accounting", "header_totals",
     "financial_totals", "duplicate_charges", "parse_invoice_packages",
 ]

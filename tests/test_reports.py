@@ -90,3 +90,33 @@ def test_damaged_publication_is_reported(spark):
     files = lambda *rows: spark.createDataFrame(rows, "relative_path string, size_bytes bigint, sha256 string")
     found = publication.verify_files(files(("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")), files(("a", 1, "x"), ("b", 1, "y"), ("d", 1, "x")))
     assert {tuple(r) for r in found.collect()} == {("a", "verified"), ("b", "altered"), ("c", "missing"), ("d", "extra")}
+
+
+def test_runs_leave_their_accounts(spark, sf001, tmp_path):
+    parsed = jobs.parse_invoice_packages(spark, sf001, str(tmp_path / "parse"))
+    raw = jobs.reconcile_invoices(spark, sf001, str(tmp_path / "reconcile"))
+    read = lambda run, name: spark.read.parquet(f"{next((tmp_path / run).iterdir())}/{name}")
+    withheld = jobs.quarantine_packages(spark, sf001).where("quarantined").count()
+    for run in ("parse", "reconcile"):
+        assert read(run, "parsed-output").count() == parsed.count()
+        assert read(run, "findings").where("fatal").select("package_id").distinct().count() == withheld
+        assert read(run, "row-accounting").where("balanced").count() == read(run, "row-accounting").count() > 0
+        assert read(run, "financial-totals").where("balanced").count() > 0
+    assert {r[0].split("/")[0] for r in read("parse", "manifest").select("relative_path").collect()} == {"parsed-output"}
+    assert read("reconcile", "exceptions").count() == raw.where("status <> 'auto_matched'").count()
+    assert read("reconcile", "summary").count() > 0
+    stages = [r["stage"] for r in read("reconcile", "run-log").orderBy("ts").collect()]
+    assert stages == ["parsing_accounting", "parsed_publication", "raw_report", "persistence", "final_publication"]
+
+
+def test_warnings_withhold_nothing(spark):
+    quarantine = spark.createDataFrame([("a", ["UNKNOWN_LAYOUT"]), ("b", []), ("c", [])], "package_id string, codes array<string>")
+    totals = spark.createDataFrame([("a", 0), ("b", 5), ("c", None)], "package_id string, header_difference int")
+    found = accounting.run_findings(quarantine, totals).collect()
+    assert {tuple(r) for r in found} == {("a", "UNKNOWN_LAYOUT", True), ("b", "HEADER_TOTAL_DIFFERS", False)}
+
+
+def test_each_ticket_audit_is_kept(spark, sf001, tmp_path):
+    for runs in (1, 2):
+        audit = jobs.audit_change_tickets(spark, sf001, str(tmp_path))
+        assert [spark.read.parquet(str(f)).count() for f in tmp_path.iterdir()] == [audit.count()] * runs
