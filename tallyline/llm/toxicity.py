@@ -5,160 +5,116 @@ inflected forms of an insult. The next character is likely if it was often seen
 after the same characters. Whatever is rare in the class falls back on shorter contexts, whose
 counts both classes share. A text is judged by how much likelier its words are under the
 toxic model, in relation to its length.
+
+The models are tables that grow with the corpus. They are joined with the distinct words of all
+documents, and the words' ratios with the documents.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.shipping import ship_by_value
-from tallyline.llm.common import broadcast_if_small, documents, keyed, stage, text_of
+from tallyline.llm.common import broadcast_if_small, documents, keyed, let, row_key, stage, up_to
 from tallyline.sources.tables import read_table
 
-ship_by_value(__name__)
-
 ORDER = 9  # characters of the longest expressions, the predicted one included
-# The model that every machine gets has at most so many expressions, those most frequent in
-# either class. Counts cover all labelled documents; other expressions fall back.
-EXPRESSIONS = 1 << 18
 CALIBRATION_ROWS = 20_000
 DISCOUNT = 2  # occurrences in a class that don't yet count for an expression
 SHARED_DISCOUNT = 0.75
+UNSEEN = 1e-3  # likelihood of a character without any context
 TELLING = 2  # log-likelihood ratio from which a word speaks for toxicity
 FOLDS = 5
+CLASSES = ("ordinary", "toxic")
 
 
-def words_of(text: str) -> list[str]:
-    return re.findall(r"\w+", text.lower())
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}_]+"), "")
 
 
-def expressions_of(word: str) -> list[str]:
+def expressions_of(word: Column) -> Column:
     """Each character of the word and its end, with the characters before it."""
-    marked = f"^{word}$"
-    return [marked[max(0, i - ORDER + 1) : i + 1] for i in range(1, len(marked))]
+
+    def of(chars: Column) -> Column:
+        def ending(i: Column) -> Column:
+            start = F.greatest(i + 3 - ORDER, F.lit(1))
+            return F.array_join(F.slice(chars, start, i + 3 - start), "")
+
+        return F.transform(up_to(F.size(chars) - 1), ending)
+
+    return let(F.split(F.concat(F.lit("^"), word, F.lit("$")), ""), of)
+
+
+def before_last(expression: str) -> Column:
+    return F.left(expression, F.length(expression) - 1)
 
 
 def fold(doc_id: Column, folds: int = FOLDS) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def shared_likelihoods(expressions: list[str]) -> np.ndarray:
-    """P(last character | those before it but the first), from continuation counts.
+def shared_likelihoods(expressions: DataFrame) -> DataFrame:
+    """(expression, shared): P(last character | those before it but the first), from continuation counts.
 
     A shorter expression counts once for each different character seen before it.
     """
-    levels, kinds = [], set(expressions)
-    for size in range(ORDER - 1, 0, -1):
-        counts = Counter(x[-size:] for x in kinds)
-        kinds = set(counts)
-        levels.append(counts)
-    known: dict[str, float] = {}
-    for counts in reversed(levels):
-        total, different = Counter(), Counter()
-        for x, n in counts.items():
-            total[x[:-1]] += n
-            different[x[:-1]] += 1
-        for x, n in sorted(counts.items(), key=lambda item: len(item[0]), reverse=True):
-            lower = known.get(x[1:], 1e-3)
-            known[x] = (max(n - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * different[x[:-1]] * lower) / total[x[:-1]]
-    return np.array([known[x[1:]] for x in expressions])
-
-
-class Ratios(dict):
-    """Word to its log-likelihood ratio, toxic to ordinary; kept for words already seen."""
-
-    def __init__(self, expressions: dict[str, float], contexts: dict[str, float]):
-        super().__init__()
-        self.expressions, self.contexts = expressions, contexts
-
-    def __missing__(self, word: str) -> float:
-        if len(self) > 500_000:
-            self.clear()
-        ratio = 0.0
-        for x in expressions_of(word):
-            own = self.expressions.get(x)
-            # unseen in both classes: only the weights of the shared fallback differ
-            ratio += self.contexts.get(x[:-1], 0.0) if own is None else own
-        self[word] = ratio
-        return ratio
-
-    def compare(self, text: str) -> tuple[float, float]:
-        """Mean ratio of the words, and the length-normalised evidence of telling ones."""
-        own = np.fromiter(map(self.__getitem__, words_of(text)), float)
-        if not len(own):
-            return 0.0, 0.0
-        return float(own.mean()), float(np.maximum(own - TELLING, 0).sum() / np.sqrt(len(own)))
-
-
-def ratios(seen: pd.DataFrame, before: pd.DataFrame, totals: np.ndarray) -> tuple[dict[str, float], dict[str, float]]:
-    """The tables of ``Ratios`` from the counts (item, ordinary, toxic) of expressions and of
-    their contexts. The larger class is scaled to the smaller, so that both fall back alike."""
-    scale = totals.min() / np.maximum(totals, 1)
-    contexts = {x: i for i, x in enumerate(before["item"])}
-    place = np.array([contexts[x[:-1]] for x in seen["item"]], np.int64)
-    total = np.maximum(before[["ordinary", "toxic"]].to_numpy(float) * scale, 1e-9)
-    own = np.maximum(seen[["ordinary", "toxic"]].to_numpy(float) * scale - DISCOUNT, 0)
-    known = np.stack([np.bincount(place, own[:, c], len(contexts)) for c in (0, 1)], 1)
-    rest = np.clip(1 - known / total, 1e-3, 1)
-    likely = own / total[place] + rest[place] * shared_likelihoods(list(seen["item"]))[:, None]
-    ratio = lambda p: np.log(p[:, 1] / p[:, 0]).tolist()
-    return dict(zip(seen["item"], ratio(likely), strict=True)), dict(zip(contexts, ratio(rest), strict=True))
-
-
-COUNTS = "item string, ordinary bigint, toxic bigint"
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("item").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-
-
-def _frame(ordinary: Counter, toxic: Counter) -> pd.DataFrame:
-    items = list(ordinary.keys() | toxic.keys())
-    return pd.DataFrame({"item": pd.Series(items, dtype=object), "ordinary": [ordinary[x] for x in items], "toxic": [toxic[x] for x in items]})
-
-
-def train(labelled: DataFrame, expressions: int = EXPRESSIONS) -> tuple[dict[str, float], dict[str, float]]:
-    """The tables of ``Ratios`` learnt from ``labelled`` documents (text, toxic)."""
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter(), Counter()
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                counts[toxic].update(words_of(text))
-            if sum(map(len, counts)) > 500_000:
-                yield _frame(*counts)
-                counts = Counter(), Counter()
-        yield _frame(*counts)
-
-    def count_expressions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = Counter(), Counter()
-        for batch in batches:
-            for word, *own in zip(batch["item"], batch["ordinary"], batch["toxic"], strict=True):
-                for x in expressions_of(word):
-                    for count, n in zip(counts, own, strict=True):
-                        if n:
-                            count[x] += n
-            if sum(map(len, counts)) > 500_000:
-                yield _frame(*counts)
-                counts = Counter(), Counter()
-        yield _frame(*counts)
-
-    words = _summed(labelled.select("text", "toxic").mapInPandas(count_words, COUNTS))
-    seen = stage(_summed(words.mapInPandas(count_expressions, COUNTS)), "expressions")
-    totals = [n or 0 for n in seen.agg(F.sum("ordinary"), F.sum("toxic")).first()]
-    share = F.greatest(F.col("ordinary") / F.lit(max(totals[0], 1)), F.col("toxic") / F.lit(max(totals[1], 1)))
-    top = stage(seen.orderBy(share.desc(), "item").limit(expressions), "top")
-    context = F.left("item", F.length("item") - 1)
-    kept = F.broadcast(top.select(context.alias("item")).distinct())  # at most ``expressions`` rows
-    before = _summed(seen.select(context.alias("item"), "ordinary", "toxic").join(kept, "item"))
-    return ratios(top.toPandas(), before.toPandas(), np.array(totals, float))
+    shorter = lambda first: F.transform(F.sequence(F.lit(first), F.length("expression")), lambda i: F.substring("expression", i, F.lit(ORDER)))
+    ends = expressions.select(F.explode(shorter(1)).alias("longer")).distinct().where(F.length("longer") > 1)
+    counts = ends.groupBy(F.substring("longer", 2, ORDER).alias("end")).agg(F.count(F.lit(1)).alias("n"))
+    counts = stage(counts.withColumn("context", before_last("end")), "continuations")
+    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("different"))
+    levels = stage(counts.join(totals, "context").select(
+        "end", (F.greatest(F.col("n") - SHARED_DISCOUNT, F.lit(0)) / F.col("total")).alias("own"), (SHARED_DISCOUNT * F.col("different") / F.col("total")).alias("rest")
+    ), "levels")
+    chains = expressions.select("expression", F.explode(shorter(2)).alias("end")).join(broadcast_if_small(levels), "end")
+    chains = chains.groupBy("expression").agg(F.array_sort(F.collect_list(F.struct(F.length("end").alias("size"), "own", "rest"))).alias("chain"))
+    return chains.select("expression", F.aggregate("chain", F.lit(UNSEEN), lambda p, level: level["own"] + level["rest"] * p).alias("shared"))
+
+
+def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log-likelihood ratios, toxic to ordinary, learnt from ``labelled`` documents (text, toxic).
+
+    The first table (expression, ratio) holds all expressions seen. The second (context,
+    fallback) serves for those unseen in both classes, where only the weights of the shared
+    fallback differ. The larger class is scaled to the smaller, so that both fall back alike.
+    """
+    words = labelled.select(F.explode(words_of(F.col("text"))).alias("word"), "toxic")
+    words = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
+    seen = words.select(F.explode(expressions_of(F.col("word"))).alias("expression"), *CLASSES)
+    seen = stage(seen.groupBy("expression").agg(*[F.sum(c).alias(c) for c in CLASSES]).withColumn("context", before_last("expression")), "expressions")
+    totals = [n or 0 for n in seen.agg(*[F.sum(c) for c in CLASSES]).first()]
+    scaled = {c: F.col(c) * (min(totals) / max(n, 1)) for c, n in zip(CLASSES, totals, strict=True)}
+    own = {c: F.greatest(n - DISCOUNT, F.lit(0.0)) for c, n in scaled.items()}
+    contexts = seen.groupBy("context").agg(
+        *[F.greatest(F.sum(scaled[c]), F.lit(1e-9)).alias(f"{c}_total") for c in CLASSES], *[F.sum(own[c]).alias(f"{c}_known") for c in CLASSES]
+    )
+    rest = {c: F.greatest(1 - F.col(f"{c}_known") / F.col(f"{c}_total"), F.lit(1e-3)) for c in CLASSES}
+    contexts = stage(contexts.select("context", *[f"{c}_total" for c in CLASSES], *[rest[c].alias(f"{c}_rest") for c in CLASSES]), "contexts")
+    likely = {c: own[c] / F.col(f"{c}_total") + F.col(f"{c}_rest") * F.col("shared") for c in CLASSES}
+    known = seen.join(contexts, "context").join(shared_likelihoods(seen.select("expression")), "expression")
+    ratios = known.select("expression", F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
+    return stage(ratios, "ratios"), contexts.select("context", F.log(F.col("toxic_rest") / F.col("ordinary_rest")).alias("fallback"))
+
+
+def word_ratios(texts: DataFrame, ratios: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """(word, ratio) of every distinct word of ``texts``, which is named by its 64-bit hash."""
+    words = texts.select(F.explode(words_of(F.col("text"))).alias("word")).distinct()
+    parts = words.select(F.xxhash64("word").alias("word"), F.explode(expressions_of(F.col("word"))).alias("expression"))
+    parts = parts.join(ratios, "expression", "left").withColumn("context", before_last("expression")).join(fallbacks, "context", "left")
+    return parts.groupBy("word").agg(F.sum(F.coalesce("ratio", "fallback", F.lit(0.0))).alias("ratio"))
+
+
+def compare(texts: DataFrame, ratios: DataFrame) -> DataFrame:
+    """(key, whole, telling) of the ``texts`` with words: the mean ratio of the words, and the
+    length-normalised evidence of telling ones."""
+    words = texts.select("key", F.posexplode(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))).alias("place", "word"))
+    sums = words.join(broadcast_if_small(ratios), "word").groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") == 0).alias("copies"),
+        F.sum("ratio").alias("ratio"), F.sum(F.greatest(F.col("ratio") - TELLING, F.lit(0.0))).alias("evidence"),
+    )
+    # a row repeated verbatim gives all its words again
+    return sums.select("key", (F.col("ratio") / F.col("n")).alias("whole"), (F.col("evidence") / F.sqrt(F.col("n") * F.col("copies"))).alias("telling"))
 
 
 def calibrate(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -183,30 +139,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scores are close to the share of toxic ones, or 0.5 without any labels. Labels that are null or of an unknown document
     teach nothing; a document with differing labels counts as toxic.
     """
-    spark = docs.sparkSession
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     known = stage(known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0), "labels")
-    labelled = keyed(docs).select("key.doc_id", "text").join(broadcast_if_small(known), "doc_id")
-    model = spark.sparkContext.broadcast(train(labelled.where("not apart")))
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = Ratios(*model.value)
-        for batch in batches:
-            x = np.array([own.compare(t) for t in batch["text"]]).reshape(-1, 2)
-            yield pd.DataFrame({"whole": x[:, 0], "telling": x[:, 1], "toxic": batch["toxic"]})
-
-    sample = labelled.where("apart").orderBy(F.xxhash64("doc_id", F.lit(1))).limit(CALIBRATION_ROWS)
-    rows = sample.select("text", "toxic").mapInPandas(measure, "whole double, telling double, toxic int").toPandas()
-    weights = calibrate(rows[["whole", "telling"]].to_numpy(float), rows["toxic"].to_numpy(float))
-
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = Ratios(*model.value)
-        for text in texts:
-            x = np.array([own.compare(t) for t in text]).reshape(-1, 2)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights[:2] + weights[2], -60, 60))))
-
-    return docs.select(F.struct("*").alias("row"), score(text_of(docs)).alias("score"))
+    texts = keyed(docs)
+    ratios = train(texts.select("key.doc_id", "text").join(broadcast_if_small(known.where("not apart")), "doc_id"))
+    measured = stage(compare(texts, stage(word_ratios(texts, *ratios), "words")), "measures")
+
+    sample = docs.select(row_key(docs).alias("key")).distinct().join(measured, "key", "left").fillna(0.0)
+    sample = sample.join(known.where("apart"), F.col("key.doc_id") == F.col("doc_id"))
+    rows = sample.orderBy(F.xxhash64("doc_id", F.lit(1)), "key").limit(CALIBRATION_ROWS).select("whole", "telling", "toxic").toPandas()
+    whole, telling, constant = map(float, calibrate(rows[["whole", "telling"]].to_numpy(float), rows["toxic"].to_numpy(float)))
+
+    evidence = F.coalesce("whole", F.lit(0.0)) * whole + F.coalesce("telling", F.lit(0.0)) * telling + constant
+    scored = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(broadcast_if_small(measured), "key", "left")
+    return scored.select("row", (1 / (1 + F.exp(-evidence))).alias("score"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

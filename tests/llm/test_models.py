@@ -1,10 +1,11 @@
 """Quality and toxicity against the labels of documents that were not learnt from."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from odd_rows import no_documents, odd_documents
 from tallyline.llm.quality import judge_quality, posteriors, score_quality
-from tallyline.llm.toxicity import score_documents, score_toxicity
+from tallyline.llm.toxicity import SHARED_DISCOUNT, UNSEEN, expressions_of, score_documents, score_toxicity, shared_likelihoods
 from tallyline.sources.tables import read_table
 
 
@@ -34,6 +35,25 @@ def test_toxicity_agrees_with_held_out_labels(spark, data_root):
     assert np.mean(toxic) > 0.9 and np.mean(ordinary) < 0.02
 
 
+def test_shared_likelihoods_equal_a_recursive_model(spark):
+    words = spark.createDataFrame([("banana",), ("bandana",), ("ananas",), ("\u00e9\U0001f600",), ("incomprehensible",)], "word string")
+    expressions = words.select(F.explode(expressions_of(F.col("word"))).alias("expression")).distinct()
+    seen = [r[0] for r in expressions.collect()]
+    assert {"^b", "^ba", "^banana$", "rehensibl", "^\u00e9\U0001f600$"} <= set(seen) and max(map(len, seen)) == 9
+    ends = {x[i:] for x in seen for i in range(len(x))}
+
+    def likelihood(end):
+        if not end:
+            return UNSEEN
+        before = lambda x: sum(y[1:] == x for y in ends if len(y) > 1)
+        others = [n for n in (before(x) for x in ends if len(x) == len(end) and x[:-1] == end[:-1]) if n]
+        return (max(before(end) - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * len(others) * likelihood(end[1:])) / sum(others)
+
+    found = {r["expression"]: r["shared"] for r in shared_likelihoods(expressions).collect()}
+    assert found.keys() == set(seen)
+    assert all(abs(found[x] - likelihood(x[1:])) < 1e-9 for x in seen)
+
+
 def test_odd_rows(spark):
     docs, none = odd_documents(spark), no_documents(spark)
     rows = judge_quality(docs).collect()
