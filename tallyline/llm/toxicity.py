@@ -20,7 +20,9 @@ from tallyline.llm.common import broadcast_if_small, documents, keyed, let, row_
 from tallyline.sources.tables import read_table
 
 ORDER = 9  # characters of the longest expressions, the predicted one included
+SHARED_ORDER = 5  # the same for the fallback that both classes share
 CALIBRATION_ROWS = 20_000
+NARROW_ROWS = 2_000_000
 DISCOUNT = 2  # occurrences in a class that don't yet count for an expression
 SHARED_DISCOUNT = 0.75
 UNSEEN = 1e-3  # likelihood of a character without any context
@@ -54,54 +56,70 @@ def fold(doc_id: Column, folds: int = FOLDS) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def shared_end(expression: str) -> Column:
+    """The part of an expression that the shared fallback knows: never its first character."""
+    return F.right(F.col(expression), F.least(F.length(expression) - 1, F.lit(SHARED_ORDER)))
+
+
 def shared_likelihoods(expressions: DataFrame) -> DataFrame:
-    """(expression, shared): P(last character | those before it but the first), from continuation counts.
+    """(end, shared): P(last character | those before it in ``shared_end``), from continuation counts.
 
     A shorter expression counts once for each different character seen before it.
     """
-    shorter = lambda first: F.transform(F.sequence(F.lit(first), F.length("expression")), lambda i: F.substring("expression", i, F.lit(ORDER)))
-    ends = expressions.select(F.explode(shorter(1)).alias("longer")).distinct().where(F.length("longer") > 1)
-    counts = ends.groupBy(F.substring("longer", 2, ORDER).alias("end")).agg(F.count(F.lit(1)).alias("n"))
-    counts = stage(counts.withColumn("context", before_last("end")), "continuations")
+    suffixes = lambda c: F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.substring(c, i, F.lit(ORDER)))
+    longest = expressions.select(F.right("expression", F.lit(SHARED_ORDER + 1)).alias("longest")).distinct()
+    longer = longest.select(F.explode(suffixes("longest")).alias("longer")).distinct().where(F.length("longer") > 1)
+    counts = longer.groupBy(F.substring("longer", 2, ORDER).alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    counts = stage(counts.withColumn("context", before_last("part")), "continuations")
     totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("different"))
     levels = stage(counts.join(totals, "context").select(
-        "end", (F.greatest(F.col("n") - SHARED_DISCOUNT, F.lit(0)) / F.col("total")).alias("own"), (SHARED_DISCOUNT * F.col("different") / F.col("total")).alias("rest")
+        "part", (F.greatest(F.col("n") - SHARED_DISCOUNT, F.lit(0)) / F.col("total")).alias("own"), (SHARED_DISCOUNT * F.col("different") / F.col("total")).alias("rest")
     ), "levels")
-    chains = expressions.select("expression", F.explode(shorter(2)).alias("end")).join(broadcast_if_small(levels), "end")
-    chains = chains.groupBy("expression").agg(F.array_sort(F.collect_list(F.struct(F.length("end").alias("size"), "own", "rest"))).alias("chain"))
-    return chains.select("expression", F.aggregate("chain", F.lit(UNSEEN), lambda p, level: level["own"] + level["rest"] * p).alias("shared"))
+    chains = levels.select(F.col("part").alias("end"), F.explode(suffixes("part")).alias("part")).join(broadcast_if_small(levels), "part")
+    chains = chains.groupBy("end").agg(F.array_sort(F.collect_list(F.struct(F.length("part").alias("size"), "own", "rest"))).alias("chain"))
+    return chains.select("end", F.aggregate("chain", F.lit(UNSEEN), lambda p, level: level["own"] + level["rest"] * p).alias("shared"))
+
+
+def count_words(labelled: DataFrame) -> DataFrame:
+    """(word, ordinary, toxic): how often each word of the documents (text, toxic) occurs in
+    either class; 0 and 0 for words of documents without a label."""
+    words = labelled.select(F.explode(words_of(F.col("text"))).alias("word"), "toxic")
+    return words.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
 
 
-def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log-likelihood ratios, toxic to ordinary, learnt from ``labelled`` documents (text, toxic).
+def train(words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log-likelihood ratios, toxic to ordinary, learnt from counted ``words``.
 
     The first table (expression, ratio) holds all expressions seen. The second (context,
     fallback) serves for those unseen in both classes, where only the weights of the shared
-    fallback differ. The larger class is scaled to the smaller, so that both fall back alike.
+    fallback differ. Both name strings by their 64-bit hashes. The larger class is scaled to
+    the smaller, so that both fall back alike.
     """
-    words = labelled.select(F.explode(words_of(F.col("text"))).alias("word"), "toxic")
-    words = words.groupBy("word").agg(F.sum(1 - F.col("toxic")).alias("ordinary"), F.sum("toxic").alias("toxic"))
-    seen = words.select(F.explode(expressions_of(F.col("word"))).alias("expression"), *CLASSES)
-    seen = stage(seen.groupBy("expression").agg(*[F.sum(c).alias(c) for c in CLASSES]).withColumn("context", before_last("expression")), "expressions")
+    seen = words.where("ordinary + toxic > 0").select(F.explode(expressions_of(F.col("word"))).alias("expression"), *CLASSES)
+    seen = stage(seen.groupBy("expression").agg(*[F.sum(c).alias(c) for c in CLASSES]), "expressions")
     totals = [n or 0 for n in seen.agg(*[F.sum(c) for c in CLASSES]).first()]
     scaled = {c: F.col(c) * (min(totals) / max(n, 1)) for c, n in zip(CLASSES, totals, strict=True)}
     own = {c: F.greatest(n - DISCOUNT, F.lit(0.0)) for c, n in scaled.items()}
-    contexts = seen.groupBy("context").agg(
+    context = F.xxhash64(before_last("expression")).alias("context")
+    contexts = seen.groupBy(context).agg(
         *[F.greatest(F.sum(scaled[c]), F.lit(1e-9)).alias(f"{c}_total") for c in CLASSES], *[F.sum(own[c]).alias(f"{c}_known") for c in CLASSES]
     )
     rest = {c: F.greatest(1 - F.col(f"{c}_known") / F.col(f"{c}_total"), F.lit(1e-3)) for c in CLASSES}
     contexts = stage(contexts.select("context", *[f"{c}_total" for c in CLASSES], *[rest[c].alias(f"{c}_rest") for c in CLASSES]), "contexts")
     likely = {c: own[c] / F.col(f"{c}_total") + F.col(f"{c}_rest") * F.col("shared") for c in CLASSES}
-    known = seen.join(contexts, "context").join(shared_likelihoods(seen.select("expression")), "expression")
-    ratios = known.select("expression", F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
-    return stage(ratios, "ratios"), contexts.select("context", F.log(F.col("toxic_rest") / F.col("ordinary_rest")).alias("fallback"))
+    shared = stage(shared_likelihoods(seen), "shared")
+    known = seen.select("*", context, shared_end("expression").alias("end")).join(broadcast_if_small(contexts), "context").join(broadcast_if_small(shared), "end")
+    ratios = known.select(F.xxhash64("expression").alias("expression"), F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
+    fallbacks = contexts.select("context", F.log(F.col("toxic_rest") / F.col("ordinary_rest")).alias("fallback"))
+    return stage(ratios, "ratios"), stage(fallbacks, "fallbacks")
 
 
-def word_ratios(texts: DataFrame, ratios: DataFrame, fallbacks: DataFrame) -> DataFrame:
-    """(word, ratio) of every distinct word of ``texts``, which is named by its 64-bit hash."""
-    words = texts.select(F.explode(words_of(F.col("text"))).alias("word")).distinct()
+def word_ratios(words: DataFrame, ratios: DataFrame, fallbacks: DataFrame) -> DataFrame:
+    """(word, ratio) of every word, named by its 64-bit hash."""
     parts = words.select(F.xxhash64("word").alias("word"), F.explode(expressions_of(F.col("word"))).alias("expression"))
-    parts = parts.join(ratios, "expression", "left").withColumn("context", before_last("expression")).join(fallbacks, "context", "left")
+    parts = parts.select("word", F.xxhash64("expression").alias("expression"), F.xxhash64(before_last("expression")).alias("context"))
+    # narrow rows of two numbers, so more of them may be broadcast
+    parts = parts.join(broadcast_if_small(ratios, NARROW_ROWS), "expression", "left").join(broadcast_if_small(fallbacks, NARROW_ROWS), "context", "left")
     return parts.groupBy("word").agg(F.sum(F.coalesce("ratio", "fallback", F.lit(0.0))).alias("ratio"))
 
 
@@ -109,7 +127,7 @@ def compare(texts: DataFrame, ratios: DataFrame) -> DataFrame:
     """(key, whole, telling) of the ``texts`` with words: the mean ratio of the words, and the
     length-normalised evidence of telling ones."""
     words = texts.select("key", F.posexplode(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))).alias("place", "word"))
-    sums = words.join(broadcast_if_small(ratios), "word").groupBy("key").agg(
+    sums = words.join(broadcast_if_small(ratios, NARROW_ROWS), "word").groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") == 0).alias("copies"),
         F.sum("ratio").alias("ratio"), F.sum(F.greatest(F.col("ratio") - TELLING, F.lit(0.0))).alias("evidence"),
     )
@@ -142,8 +160,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     known = stage(known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0), "labels")
     texts = keyed(docs)
-    ratios = train(texts.select("key.doc_id", "text").join(broadcast_if_small(known.where("not apart")), "doc_id"))
-    measured = stage(compare(texts, stage(word_ratios(texts, *ratios), "words")), "measures")
+    learnt = broadcast_if_small(known.where("not apart"))
+    words = stage(count_words(texts.select("key.doc_id", "text").join(learnt, "doc_id", "left")), "words")
+    measured = stage(compare(texts, stage(word_ratios(words, *train(words)), "word-ratios")), "measures")
 
     sample = docs.select(row_key(docs).alias("key")).distinct().join(measured, "key", "left").fillna(0.0)
     sample = sample.join(known.where("apart"), F.col("key.doc_id") == F.col("doc_id"))

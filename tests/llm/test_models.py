@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from odd_rows import no_documents, odd_documents
 from tallyline.llm.quality import judge_quality, posteriors, score_quality
-from tallyline.llm.toxicity import SHARED_DISCOUNT, UNSEEN, expressions_of, score_documents, score_toxicity, shared_likelihoods
+from tallyline.llm.toxicity import SHARED_DISCOUNT, UNSEEN, expressions_of, score_documents, score_toxicity, shared_end, shared_likelihoods
 from tallyline.sources.tables import read_table
 
 
@@ -49,9 +49,10 @@ def test_shared_likelihoods_equal_a_recursive_model(spark):
         others = [n for n in (before(x) for x in ends if len(x) == len(end) and x[:-1] == end[:-1]) if n]
         return (max(before(end) - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * len(others) * likelihood(end[1:])) / sum(others)
 
-    found = {r["expression"]: r["shared"] for r in shared_likelihoods(expressions).collect()}
-    assert found.keys() == set(seen)
-    assert all(abs(found[x] - likelihood(x[1:])) < 1e-9 for x in seen)
+    found = {r["end"]: r["shared"] for r in shared_likelihoods(expressions).collect()}
+    known = [r[0] for r in expressions.select(shared_end("expression")).distinct().collect()]
+    assert set(known) == {x[1:][-5:] for x in seen}
+    assert all(abs(found[x] - likelihood(x)) < 1e-9 for x in known)
 
 
 def test_odd_rows(spark):
