@@ -22,7 +22,7 @@ from tallyline.sources.tables import read_table
 ORDER = 9  # characters of the longest expressions, the predicted one included
 SHARED_ORDER = 5  # the same for the fallback that both classes share
 CALIBRATION_ROWS = 20_000
-NARROW_ROWS = 2_000_000
+NARROW_ROWS = 1_000_000  # most rows of two numbers that are broadcast
 DISCOUNT = 2  # occurrences in a class that don't yet count for an expression
 SHARED_DISCOUNT = 0.75
 UNSEEN = 1e-3  # likelihood of a character without any context
@@ -81,19 +81,19 @@ def shared_likelihoods(expressions: DataFrame) -> DataFrame:
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """(word, ordinary, toxic): how often each word of the documents (text, toxic) occurs in
-    either class; 0 and 0 for words of documents without a label."""
+    """(word, n, ordinary, toxic): how often each word of the documents (text, toxic) occurs at
+    all and in either class. Documents without a label belong to no class."""
     words = labelled.select(F.explode(words_of(F.col("text"))).alias("word"), "toxic")
-    return words.groupBy("word").agg(F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("toxic") == 0).alias("ordinary"), F.count_if(F.col("toxic") == 1).alias("toxic"))
 
 
 def train(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log-likelihood ratios, toxic to ordinary, learnt from counted ``words``.
 
-    The first table (expression, ratio) holds all expressions seen. The second (context,
-    fallback) serves for those unseen in both classes, where only the weights of the shared
-    fallback differ. Both name strings by their 64-bit hashes. The larger class is scaled to
-    the smaller, so that both fall back alike.
+    The first table (expression, ratio) holds the expressions that count in a class. The second
+    (context, fallback) serves for all others: there the shared likelihood cancels out and only
+    its weights differ, if at all. Both name strings by their 64-bit hashes. The larger class is
+    scaled to the smaller, so that both fall back alike.
     """
     seen = words.where("ordinary + toxic > 0").select(F.explode(expressions_of(F.col("word"))).alias("expression"), *CLASSES)
     seen = stage(seen.groupBy("expression").agg(*[F.sum(c).alias(c) for c in CLASSES]), "expressions")
@@ -105,29 +105,37 @@ def train(words: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[F.greatest(F.sum(scaled[c]), F.lit(1e-9)).alias(f"{c}_total") for c in CLASSES], *[F.sum(own[c]).alias(f"{c}_known") for c in CLASSES]
     )
     rest = {c: F.greatest(1 - F.col(f"{c}_known") / F.col(f"{c}_total"), F.lit(1e-3)) for c in CLASSES}
-    contexts = stage(contexts.select("context", *[f"{c}_total" for c in CLASSES], *[rest[c].alias(f"{c}_rest") for c in CLASSES]), "contexts")
+    # elsewhere both weights are 1
+    contexts = stage(contexts.where("ordinary_known + toxic_known > 0").select("context", *[f"{c}_total" for c in CLASSES], *[rest[c].alias(f"{c}_rest") for c in CLASSES]), "contexts")
     likely = {c: own[c] / F.col(f"{c}_total") + F.col(f"{c}_rest") * F.col("shared") for c in CLASSES}
     shared = stage(shared_likelihoods(seen), "shared")
-    known = seen.select("*", context, shared_end("expression").alias("end")).join(broadcast_if_small(contexts), "context").join(broadcast_if_small(shared), "end")
+    counting = seen.where((own["ordinary"] > 0) | (own["toxic"] > 0))
+    known = counting.select("*", context, shared_end("expression").alias("end")).join(broadcast_if_small(contexts), "context").join(broadcast_if_small(shared), "end")
     ratios = known.select(F.xxhash64("expression").alias("expression"), F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
     fallbacks = contexts.select("context", F.log(F.col("toxic_rest") / F.col("ordinary_rest")).alias("fallback"))
     return stage(ratios, "ratios"), stage(fallbacks, "fallbacks")
 
 
 def word_ratios(words: DataFrame, ratios: DataFrame, fallbacks: DataFrame) -> DataFrame:
-    """(word, ratio) of every word, named by its 64-bit hash."""
-    parts = words.select(F.xxhash64("word").alias("word"), F.explode(expressions_of(F.col("word"))).alias("expression"))
-    parts = parts.select("word", F.xxhash64("expression").alias("expression"), F.xxhash64(before_last("expression")).alias("context"))
-    # narrow rows of two numbers, so more of them may be broadcast
+    """(word, n, ratio) of every word, named by its 64-bit hash."""
+    parts = words.select(F.xxhash64("word").alias("word"), "n", F.explode(expressions_of(F.col("word"))).alias("expression"))
+    parts = parts.select("word", "n", F.xxhash64("expression").alias("expression"), F.xxhash64(before_last("expression")).alias("context"))
     parts = parts.join(broadcast_if_small(ratios, NARROW_ROWS), "expression", "left").join(broadcast_if_small(fallbacks, NARROW_ROWS), "context", "left")
-    return parts.groupBy("word").agg(F.sum(F.coalesce("ratio", "fallback", F.lit(0.0))).alias("ratio"))
+    return parts.groupBy("word", "n").agg(F.sum(F.coalesce("ratio", "fallback", F.lit(0.0))).alias("ratio"))
 
 
 def compare(texts: DataFrame, ratios: DataFrame) -> DataFrame:
     """(key, whole, telling) of the ``texts`` with words: the mean ratio of the words, and the
-    length-normalised evidence of telling ones."""
+    length-normalised evidence of telling ones.
+
+    ``ratios`` are those of all words. The frequent ones, at most NARROW_ROWS by their share of
+    all occurrences, are broadcast; only occurrences of the others are shuffled."""
     words = texts.select("key", F.posexplode(F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))).alias("place", "word"))
-    sums = words.join(broadcast_if_small(ratios, NARROW_ROWS), "word").groupBy("key").agg(
+    least = (ratios.agg(F.sum("n")).first()[0] or 0) / NARROW_ROWS
+    frequent = F.broadcast(ratios.where(F.col("n") >= least).select("word", "ratio"))
+    rare = ratios.where(F.col("n") < least).select("word", "ratio")
+    found = words.join(frequent, "word").unionByName(words.join(frequent, "word", "left_anti").join(rare, "word"))
+    sums = found.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("place") == 0).alias("copies"),
         F.sum("ratio").alias("ratio"), F.sum(F.greatest(F.col("ratio") - TELLING, F.lit(0.0))).alias("evidence"),
     )
