@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from odd_rows import no_documents, odd_documents
+from tallyline.llm import toxicity
 from tallyline.llm.quality import judge_quality, posteriors, score_quality
 from tallyline.llm.toxicity import SHARED_DISCOUNT, UNSEEN, expressions_of, score_documents, score_toxicity, shared_end, shared_likelihoods
 from tallyline.sources.tables import read_table
@@ -55,6 +56,15 @@ def test_shared_likelihoods_equal_a_recursive_model(spark):
     assert all(abs(found[x] - likelihood(x)) < 1e-9 for x in known)
 
 
+def test_rare_words_count_like_frequent_ones(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "a a a b"), (2, "b c"), (2, "b c"), (3, " ")], "key int, text string")
+    ratios = spark.createDataFrame([("a", 3, 5.0), ("b", 3, 1.0), ("c", 2, -1.0)], "word string, n int, ratio double").withColumn("word", F.xxhash64("word"))
+    for rows in (1_000, 3, 1):  # all words are frequent, some are, none is
+        monkeypatch.setattr(toxicity, "NARROW_ROWS", rows)
+        found = {r["key"]: (r["whole"], r["telling"]) for r in toxicity.compare(texts, ratios).collect()}
+        assert found == {1: (4.0, 4.5), 2: (0.0, 0.0)}
+
+
 def test_odd_rows(spark):
     docs, none = odd_documents(spark), no_documents(spark)
     rows = judge_quality(docs).collect()
