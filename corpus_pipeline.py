@@ -37,7 +37,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """With one document of each group of near-duplicates, the one with the smallest id."""
     groups = near_duplicates(docs)
-    first = groups.groupBy("component_id").agg(F.min("key").alias("key")).select("key")
+    first = groups.groupBy("root").agg(F.min("key").alias("key")).select("key")
     kept = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(first, "key")
     return kept.dropDuplicates(["key"]).select("row.*")
 

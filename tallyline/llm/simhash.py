@@ -99,10 +99,11 @@ def near_links(fps: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFr
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """(key, fp, component_id) of every document.
+    """(key, fp, root, component_id) of every document.
 
-    ``component_id`` is the smallest doc_id that can be reached over linked fingerprints,
-    null only where no document of the component has an id. Documents without words have
+    ``root`` is the smallest fingerprint that can be reached over links, and tells components
+    apart. ``component_id`` is the smallest doc_id in the component, null only where no
+    document there has an id; components that share an id may have it in common. Documents without words have
     fingerprint 0, which links like any other. Rows repeated verbatim each give a row.
     """
     found = stage(fingerprints(docs, width), "simhashes")
@@ -111,7 +112,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, radius: int = RADIUS)
     rooted = distinct.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
     rooted = stage(rooted, "components")
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return found.join(rooted.join(least, "root").select("fp", "component_id"), "fp").select("key", "fp", "component_id")
+    return found.join(rooted.join(least, "root").select("fp", "root", "component_id"), "fp").select("key", "fp", "root", "component_id")
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
