@@ -20,7 +20,7 @@ from tallyline.llm.common import broadcast_if_small, documents, keyed, let, row_
 from tallyline.sources.tables import read_table
 
 ORDER = 9  # characters of the longest expressions, the predicted one included
-SHARED_ORDER = 5  # the same for the fallback that both classes share
+SHARED_ORDER = ORDER - 1  # the same for the fallback that both classes share
 CALIBRATION_ROWS = 20_000
 NARROW_ROWS = 1_000_000  # most rows of two numbers that are broadcast
 DISCOUNT = 2  # occurrences in a class that don't yet count for an expression
@@ -61,9 +61,10 @@ def shared_end(expression: str) -> Column:
     return F.right(F.col(expression), F.least(F.length(expression) - 1, F.lit(SHARED_ORDER)))
 
 
-def shared_likelihoods(expressions: DataFrame) -> DataFrame:
-    """(end, shared): P(last character | those before it in ``shared_end``), from continuation counts.
+def shared_likelihoods(expressions: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(end, shared): P(last character | those before it) for each ``shared_end`` of ``wanted``.
 
+    They follow from the continuation counts of all ``expressions``, among which are ``wanted``.
     A shorter expression counts once for each different character seen before it.
     """
     suffixes = lambda c: F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.substring(c, i, F.lit(ORDER)))
@@ -75,7 +76,8 @@ def shared_likelihoods(expressions: DataFrame) -> DataFrame:
     levels = stage(counts.join(totals, "context").select(
         "part", (F.greatest(F.col("n") - SHARED_DISCOUNT, F.lit(0)) / F.col("total")).alias("own"), (SHARED_DISCOUNT * F.col("different") / F.col("total")).alias("rest")
     ), "levels")
-    chains = levels.select(F.col("part").alias("end"), F.explode(suffixes("part")).alias("part")).join(broadcast_if_small(levels), "part")
+    ends = wanted.select(shared_end("expression").alias("end")).distinct()
+    chains = ends.select("end", F.explode(suffixes("end")).alias("part")).join(broadcast_if_small(levels), "part")
     chains = chains.groupBy("end").agg(F.array_sort(F.collect_list(F.struct(F.length("part").alias("size"), "own", "rest"))).alias("chain"))
     return chains.select("end", F.aggregate("chain", F.lit(UNSEEN), lambda p, level: level["own"] + level["rest"] * p).alias("shared"))
 
@@ -108,8 +110,8 @@ def train(words: DataFrame) -> tuple[DataFrame, DataFrame]:
     # elsewhere both weights are 1
     contexts = stage(contexts.where("ordinary_known + toxic_known > 0").select("context", *[f"{c}_total" for c in CLASSES], *[rest[c].alias(f"{c}_rest") for c in CLASSES]), "contexts")
     likely = {c: own[c] / F.col(f"{c}_total") + F.col(f"{c}_rest") * F.col("shared") for c in CLASSES}
-    shared = stage(shared_likelihoods(seen), "shared")
     counting = seen.where((own["ordinary"] > 0) | (own["toxic"] > 0))
+    shared = stage(shared_likelihoods(seen, counting), "shared")
     known = counting.select("*", context, shared_end("expression").alias("end")).join(broadcast_if_small(contexts), "context").join(broadcast_if_small(shared), "end")
     ratios = known.select(F.xxhash64("expression").alias("expression"), F.log(likely["toxic"] / likely["ordinary"]).alias("ratio"))
     fallbacks = contexts.select("context", F.log(F.col("toxic_rest") / F.col("ordinary_rest")).alias("fallback"))

@@ -50,9 +50,9 @@ def test_shared_likelihoods_equal_a_recursive_model(spark):
         others = [n for n in (before(x) for x in ends if len(x) == len(end) and x[:-1] == end[:-1]) if n]
         return (max(before(end) - SHARED_DISCOUNT, 0) + SHARED_DISCOUNT * len(others) * likelihood(end[1:])) / sum(others)
 
-    found = {r["end"]: r["shared"] for r in shared_likelihoods(expressions).collect()}
+    found = {r["end"]: r["shared"] for r in shared_likelihoods(expressions, expressions).collect()}
     known = [r[0] for r in expressions.select(shared_end("expression")).distinct().collect()]
-    assert set(known) == {x[1:][-5:] for x in seen}
+    assert set(known) == {x[1:] for x in seen}
     assert all(abs(found[x] - likelihood(x)) < 1e-9 for x in known)
 
 
