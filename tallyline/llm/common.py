@@ -1,9 +1,9 @@
 """What the corpus operators share: row keys, staged tables and local bindings in expressions.
 
 Operators take a DataFrame with ``doc_id`` and ``text`` and whatever else it carries. A
-null text is an empty text. A row is addressed by ``key``, its id together with a hash of
-its text, so rows that share an id (or have none) but differ in text stay apart, and rows
-repeated verbatim get one common verdict.
+null text is an empty text. A row is addressed by ``key``, its id together with a 128-bit
+hash of its text, so rows that share an id (or have none) but differ in text stay apart,
+however many there are, and rows repeated verbatim get one common verdict.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ def text_of(df: DataFrame) -> Column:
 
 
 def row_key(df: DataFrame) -> Column:
-    return F.struct(df["doc_id"].cast("bigint").alias("doc_id"), F.hash(text_of(df)).alias("twin"))
+    twin = F.substring(F.unhex(F.sha2(text_of(df).cast("binary"), 256)), 1, 16)
+    return F.struct(df["doc_id"].cast("bigint").alias("doc_id"), twin.alias("twin"))
 
 
 def keyed(df: DataFrame) -> DataFrame:

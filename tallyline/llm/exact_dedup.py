@@ -24,7 +24,7 @@ ship_by_value(__name__)
 CHUNK = 1 << 16
 # (prime, base) of each polynomial. Primes below 2^31 keep every product within 64 bits.
 POLYNOMIALS = ((2_147_483_647, 1_000_003), (2_147_483_629, 754_974_721))
-CHUNK_HASHES = "key struct<doc_id:bigint,twin:int>, chunk_no int, size bigint, hashes array<bigint>, shifts array<bigint>"
+CHUNK_HASHES = "key struct<doc_id:bigint,twin:binary>, chunk_no int, size bigint, hashes array<bigint>, shifts array<bigint>"
 
 
 def _powers(prime: int, base: int, n: int) -> np.ndarray:

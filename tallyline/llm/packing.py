@@ -32,7 +32,7 @@ SPLITS = 256
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = "key struct<doc_id:bigint,twin:int>, piece int, start bigint, length bigint, ids_crc32 bigint"
+PIECES = "key struct<doc_id:bigint,twin:binary>, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 def encoder(ranks: bytes):

@@ -27,7 +27,7 @@ GRAM_SHARE = 2  # an anchor string has this fraction of the window's bytes
 BLOCK = 1 << 20
 CROWD = 4096
 _BASE = 0x9E3779B97F4A7C15
-ZONE = "doc_id bigint, twin int, start bigint, windows int, gram bigint, zone bigint"
+ZONE = "doc_id bigint, twin binary, start bigint, windows int, gram bigint, zone bigint"
 
 
 class Hashes:
@@ -142,7 +142,7 @@ def _shared_windows(parts: DataFrame, length: int) -> DataFrame:
         if sum(map(len, held)):
             yield settle(pd.concat(held), hashes)
 
-    return parts.repartition("gram").sortWithinPartitions("gram").mapInPandas(run, "doc_id bigint, twin int, start bigint, windows int")
+    return parts.repartition("gram").sortWithinPartitions("gram").mapInPandas(run, "doc_id bigint, twin binary, start bigint, windows int")
 
 
 def _crowded_windows(parts: DataFrame, length: int) -> DataFrame:
@@ -157,7 +157,7 @@ def _crowded_windows(parts: DataFrame, length: int) -> DataFrame:
             at = np.concatenate([s + np.arange(len(x)) for s, x in zip(batch["start"], own, strict=True)]) if own else []
             yield out.assign(start=at, hash=np.concatenate(own).view(np.int64) if own else [])
 
-    windows = parts.mapInPandas(run, "doc_id bigint, twin int, gram bigint, start bigint, hash bigint")
+    windows = parts.mapInPandas(run, "doc_id bigint, twin binary, gram bigint, start bigint, hash bigint")
     common = windows.groupBy("gram", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return windows.join(common, ["gram", "hash"]).select("doc_id", "twin", "start", F.lit(1).alias("windows"))
 

@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
             own = np.array([simhash(t, width) for t in batch["text"]], np.uint64).view(np.int64)
             yield batch[["doc_id", "twin"]].assign(fp=own)
 
-    found = keyed(docs).select("key.*", "text").mapInPandas(run, "doc_id bigint, twin int, fp bigint")
+    found = keyed(docs).select("key.*", "text").mapInPandas(run, "doc_id bigint, twin binary, fp bigint")
     return found.select(F.struct("doc_id", "twin").alias("key"), "fp")
 
 
