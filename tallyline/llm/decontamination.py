@@ -2,7 +2,8 @@
 
 Words are compared at fixed patterns of positions. A pattern skips some positions, so that
 a replaced word there does no harm. Wherever a document and a benchmark item agree on a
-pattern, the two are laid side by side in that alignment and compared word by word.
+pattern, the two are laid side by side in that alignment and compared word by word. Items
+too short for the patterns are sought as they are.
 """
 
 from __future__ import annotations
@@ -18,11 +19,18 @@ from tallyline.sources.tables import read_table
 SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7))
 OVERLAP = 13
 SIMILARITY = 0.8
+# A character, with its marks, of the scripts that put no spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
 
 
 def word_hashes(text: Column) -> Column:
-    """A hash of each word (letters and digits, in lower case) of ``text``, in order."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """A hash of each word (letters and digits, in lower case) of ``text``, in order.
+
+    In scripts without spaces between words, each character counts as a word.
+    """
+    # texts with as many bytes as characters hold none of those scripts
+    spaced = F.when(F.octet_length(text) > F.length(text), F.regexp_replace(text, UNSPACED, " $0 ")).otherwise(text)
+    words = F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{M}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -38,16 +46,34 @@ def _seed_hashes(words: Column) -> Column:
     return F.concat(*map(of, SEEDS))
 
 
+def _find_whole(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where the documents hold ``items`` of a few words unchanged, as ``find_leaks`` returns it."""
+    sizes = [r[0] for r in items.select(F.size("item")).distinct().collect()]  # as many as the patterns are long, at most
+
+    def of(words: Column) -> Column:
+        def runs(n: int) -> Column:
+            run = lambda i: F.struct(i.alias("start_word"), F.xxhash64(F.lit(n), F.slice(words, i + 1, n)).alias("run"))
+            return F.transform(up_to(F.size(words) - (n - 1)), run)
+
+        return F.concat(*map(runs, sizes))
+
+    sought = items.select("item_id", F.size("item").alias("n_words"), F.xxhash64(F.size("item"), "item").alias("run"))
+    found = keyed(docs).select("key", F.inline(let(word_hashes(F.col("text")), of))).join(broadcast_if_small(sought), "run")
+    return found.select("key", "item_id", "start_word", "n_words", F.lit(1.0).alias("similarity")).distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP, similarity: float = SIMILARITY) -> DataFrame:
     """(key, item_id, start_word, n_words, similarity), one row per document, item and alignment.
 
     A leak is an item, or an aligned stretch of ``overlap`` of its words, in which at least
     the share ``similarity`` of words is equal. Reported is the item if it is found whole,
-    else the best stretch. Items shorter than the longest pattern can't be told from ordinary language
-    and match nothing, nor do null or empty texts. Items repeated verbatim count once.
+    else the best stretch. Items shorter than the longest pattern are found only whole and
+    unchanged, but then everywhere, even where ordinary language has the same few words;
+    ``n_words`` tells them. Null or empty texts match nothing. Items repeated verbatim count once.
     """
     items = benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("item")).distinct()
-    items = stage(items.where(F.size("item") > max(s[-1] for s in SEEDS)), "items")
+    items, long = stage(items.where(F.size("item") > 0), "items"), F.size("item") > max(s[-1] for s in SEEDS)
+    short, items = items.where(~long), items.where(long)
     sought = stage(items.select("item_id", F.xxhash64("item").alias("version"), F.inline(_seed_hashes(F.col("item")))).withColumnRenamed("place", "item_place"), "seeds")
     seeds = keyed(docs).select("key", F.inline(let(word_hashes(F.col("text")), _seed_hashes)))
     hits = seeds.join(broadcast_if_small(sought), "seed")
@@ -69,7 +95,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP, si
         return F.when(whole["similarity"] >= similarity, whole).otherwise(part)
 
     found = pairs.select("key", "item_id", let(same, best).alias("best")).where(F.col("best.similarity") >= similarity)
-    return found.select("key", "item_id", "best.start_word", "best.n_words", "best.similarity")
+    found = found.select("key", "item_id", "best.start_word", "best.n_words", "best.similarity")
+    return found if short.isEmpty() else found.union(_find_whole(docs, short))
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

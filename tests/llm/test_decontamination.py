@@ -24,6 +24,17 @@ def test_finds_passages_with_replaced_words(spark):
     assert all(17 <= r["start_word"] < 67 and r["similarity"] >= 0.8 for r in out)
 
 
+def test_finds_short_items_and_scripts_without_spaces(spark):
+    """Made-up questions and pages."""
+    items = [(1, "What is the capital of Peru?"), (2, "\u6c34\u5728\u4e00\u767e\u5ea6\u65f6\u4f1a\u6cb8\u817e\u53d8\u6210\u84b8\u6c14"), (3, "Name two primes")]
+    docs = [
+        (1, "Quiz: what is the capital of PERU? Lima."), (2, "What is the capital city of Peru?"), (3, "Two primes"),
+        (4, f"\u6211\u4eec\u77e5\u9053{items[1][1]}\u3002"), (5, "name two primes, name two primes"),
+    ]
+    out = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert sorted((r["key"]["doc_id"], *r[1:]) for r in out.collect()) == [(1, 1, 1, 6, 1.0), (4, 2, 4, 13, 1.0), (5, 3, 0, 3, 1.0), (5, 3, 3, 3, 1.0)]
+
+
 def test_odd_rows(spark):
     items = spark.createDataFrame([(1, "line 3 of a very long text with words 21 and 39"), (2, None), (None, "too short"), (1, "")], "item_id bigint, text string")
     out = find_leaks(odd_documents(spark), items)
