@@ -28,6 +28,7 @@ RULES = (
 # Tags that name another address of the page, whatever the order of their attributes.
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+AMPERSAND = r"(?i)&(?:amp|#0*38|#x0*26);"  # as HTML writes it
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,6 +40,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def address_of(url: Column) -> Column:
+    """``url`` with scheme and host in lower case, where case makes no difference."""
+    origin = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
+    return F.concat(F.translate(origin, _UPPER, _LOWER), F.substring(url, F.length(origin) + 1, F.length(url)))
+
+
 def rules_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     rows = [F.struct(F.lit(h).alias("rule_host"), F.lit(p).alias("rule_path"), F.lit(v).alias("ruling")) for h, p, v in rules]
     return spark.range(1).select(F.inline(F.array(*rows)))
@@ -68,6 +75,7 @@ def address_links(pages: DataFrame) -> DataFrame:
     """
     url, html = F.col("url"), F.col("html")
     found = pages.select("url", F.explode(F.array(F.regexp_extract(html, CANONICAL, 1), F.regexp_extract(html, REFRESH, 1))).alias("to"))
+    found = found.withColumn("to", F.regexp_replace("to", AMPERSAND, "&"))
     scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
     origin = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     folder = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
@@ -88,20 +96,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame | None = Non
     """
     edges = address_links(pages)
     edges = edges if links is None else edges.union(links.select("a", "b"))
-    groups = connected_components(edges)
+    groups = connected_components(edges.select(address_of(F.col("a")).alias("a"), address_of(F.col("b")).alias("b")))
     blocked = (
         groups.join(rule_for(groups.select(F.col("node").alias("url")), rules), F.col("node") == F.col("url"))
         .where("ruling = 'block'")
         .select("root")
         .distinct()
     )
-    tainted = groups.join(blocked, "root").select(F.col("node").alias("url"), F.lit(True).alias("tainted"))
+    tainted = groups.join(blocked, "root").select(F.col("node").alias("address"), F.lit(True).alias("tainted"))
     own = rule_for(pages.select("url").where("url is not null").distinct(), rules)
-    whole = pages.select(F.struct("*").alias("row"), "url")
+    whole = pages.select(F.struct("*").alias("row"), "url", address_of(F.col("url")).alias("address"))
     verdict = F.coalesce(F.col("ruling"), F.when(F.col("tainted"), "block").otherwise("allow"))
     return (
         whole.join(own, "url", "left")
-        .join(tainted, "url", "left")
+        .join(tainted, "address", "left")
         .select("row", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "rule", verdict.alias("verdict"))
     )
 

@@ -43,5 +43,17 @@ def test_other_addresses(spark):
     assert {k: v[3] for k, v in out.items()} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+def test_other_addresses_written_differently(spark):
+    """Made-up pages that name a blocked address, or are named by one, in another spelling."""
+    out = judged(spark, [
+        (1, "http://b.org/?x=1&y=2", "", 1),
+        (2, "http://x.net/es/1", '<link rel="canonical" href="HTTP://B.org/?x=1&amp;y=2">', 1),
+        (3, "http://C.org/a", "", 1),
+        (4, "http://x.net/es/2", '<link rel="canonical" href="http://c.org/a">', 1),
+        (5, "http://c.org/A", "", 1),
+    ])
+    assert {k: v[3] for k, v in out.items()} == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
+
+
 def test_no_pages(spark):
     assert judged(spark, []) == {}
