@@ -54,6 +54,8 @@ UNKNOWN_LAYOUTS = (
     "aapt_other", "optus_other",
 )
 
+# How the page-1 line that names a PDF invoice's account begins.
+PDF_ACCOUNT = "Account Number"
 PDF_PERIOD = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} - [0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
 
@@ -78,17 +80,24 @@ def package_providers(landed: DataFrame) -> DataFrame:
 
 
 def member_catalog(records: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per (package_id, member_path) with provider, media type, header and layout."""
+    """One row per (package_id, member_path) with provider, media type and layout.
+
+    ``page_account`` is the account that page 1 of an Optus PDF names, null when its lines differ.
+    """
     landed_members = landed.groupBy("package_id", "member_path").agg(
         F.min_by("media_type", "file_id").alias("media_type")
     )
+    first = F.col("row_no") == 0
+    names_account = (F.col("page_no") == 1) & F.col("record_text").startswith(PDF_ACCOUNT)
+    account = F.when(names_account, strip(F.substring("record_text", len(PDF_ACCOUNT) + 1, 2**31 - 1)))
     headers = (
-        records.filter(F.col("row_no") == 0)
+        records.filter(first | names_account)
         .groupBy("package_id", "member_path")
         .agg(
-            F.min("record_text").alias("header"),
-            F.min("sheet").alias("sheet"),
-            F.lit(True).alias("in_records"),
+            F.min(F.when(first, F.col("record_text"))).alias("header"),
+            F.min(F.when(first, F.col("sheet"))).alias("sheet"),
+            F.bool_or(first).alias("in_records"),
+            F.when(F.min(account) == F.max(account), F.min(account)).alias("page_account"),
         )
     )
     members = landed_members.join(headers, ["package_id", "member_path"], "full_outer")
@@ -134,6 +143,7 @@ def member_catalog(records: DataFrame, landed: DataFrame) -> DataFrame:
         F.coalesce(F.col("in_records"), F.lit(False)).alias("in_records"),
         layout.alias("layout"),
         F.when(provider == "AAPT", F.nullif(family, F.lit(""))).alias("family"),
+        F.when(layout == "optus_pdf", F.col("page_account")).alias("page_account"),
     )
     pkg = Window.partitionBy("package_id")
     return members.select(
@@ -165,7 +175,7 @@ def annotate_records(records: DataFrame, landed: DataFrame, catalog: DataFrame |
     )
     r = r.select(
         "package_id", "member_path", "sheet", "page_no", "row_no", "record_text",
-        "provider", "media_type", layout.alias("layout"), "family",
+        "provider", "media_type", layout.alias("layout"), "family", "page_account",
         "pkg_has_rec001", "pkg_has_unsupported", "pkg_has_bad_detail", "pkg_has_pdf", "pkg_has_dat",
         fields.alias("fields"),
     )

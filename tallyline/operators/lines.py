@@ -71,6 +71,7 @@ def line_fields(charges: DataFrame) -> DataFrame:
     account = (
         F.when(lay.isin("aapt", "telstra_current", "telstra_legacy", "vocus", "megaport", "equinix_detail"), _f(0))
         .when(lay == "optus_dat", _f(1))
+        .when(lay == "optus_pdf", F.col("page_account"))
     )
     service_raw = (
         F.when(lay == "aapt", F.when(fam != "rec004", _f(1)))
@@ -98,19 +99,19 @@ def line_fields(charges: DataFrame) -> DataFrame:
         .when(lay.isin("vocus", "megaport"), _f(6))
         .when(lay == "equinix_detail", _f(5))
     )
-    # Billing window. AAPT, Telstra and Optus write dd/mm/yyyy dates; the others ISO.
+    # Billing window. AAPT, Telstra and Optus PDFs write dd/mm/yyyy dates; the others ISO.
     pdf_period = F.split(_f(2), " - ")
     ranges = [
         (lay == "aapt", F.when(svc_fam, dmy(_f(3))).when(fam == "rec004", dmy(_f(2))),
          F.when(svc_fam, dmy(_f(4))).when(fam == "rec004", dmy(_f(3)))),
         (cur, dmy(_f(6)), dmy(_f(7))),
         (leg, dmy(_f(4)), dmy(_f(5))),
-        (lay == "optus_dat", dmy(_f(4)), dmy(_f(5))),
+        (lay == "optus_dat", iso(_f(4)), iso(_f(5))),
         (lay == "optus_pdf", dmy(F.get(pdf_period, 0)), dmy(F.get(pdf_period, 1))),
     ]
     month_of = [
         ((lay == "aapt") & (fam == "rec010"), _month(dmy(_f(2)))),
-        ((lay == "optus_dat") & (tag == "WUSG"), _month(dmy(_f(3)))),
+        ((lay == "optus_dat") & (tag == "WUSG"), _month(iso(_f(3)))),
         (lay == "vocus", _month(iso(_f(7)))),
         (lay.isin("megaport", "equinix_detail"), _prior_month(iso(_f(1)))),
     ]

@@ -119,3 +119,31 @@ def test_aapt_ingest_flags_missing_rec001(recon):
     rows = by_key(carriers.ingest_aapt(recon.annotated), "package_id", "row_no", "member_path")
     assert rows[("A2", 1, "rec002_2.txt")].has_rec001 is False
     assert rows[("A1", 1, "rec004_1.txt")].has_rec001 is True
+
+
+def test_optus_lines(spark):
+    """DAT rows have ISO dates and their own accounts; PDF lines take the account that page 1 names."""
+    landed = [
+        landed_row(1, "D", "Optus", "d.dat", "d.dat", "dat", None),
+        *[landed_row(i, "P", "optus", f"{i}.pdf", f"{i}.pdf", "pdf", None) for i in (2, 3, 4)],
+    ]
+    service = "0005  Phone  01/02/2024 - 29/02/2024  4.00"
+    records = [
+        ("D", "d.dat", None, None, 0, "HDR|OPT1|1|2024-03-04"),
+        ("D", "d.dat", None, None, 1, "SRVS|OPT1|007|Rack|2024-01-15|2024-02-14|2.50"),
+        ("D", "d.dat", None, None, 2, "WUSG|OPT1|007|2024-02-10|-1.00"),
+        ("D", "d.dat", None, None, 3, "SRVS|OPT1|007|Rack|2024-02-30|2024-03-14|2.50"),
+        ("P", "2.pdf", None, 1, 0, "Account Number  OPT2 "), ("P", "2.pdf", None, 1, 1, "Account Number OPT2"), ("P", "2.pdf", None, 2, 2, service),
+        ("P", "3.pdf", None, 1, 0, "Account Number OPT2"), ("P", "3.pdf", None, 1, 1, "Account Number OPT3"), ("P", "3.pdf", None, 2, 2, service),
+        ("P", "4.pdf", None, 1, 0, "Total Due $4.00"), ("P", "4.pdf", None, 2, 1, "Account Number OPT4"), ("P", "4.pdf", None, 2, 2, service),
+    ]
+    found = Reconciliation.from_frames(spark, spark.createDataFrame(records, RECORDS), spark.createDataFrame(landed, LANDED)).normalized
+    day = dt.date
+    assert {(r.member_path, r.row_no): (r.record_type, r.account, r.service_id_normalized, r.period_start, r.period_end) for r in found.collect()} == {
+        ("d.dat", 1): ("SRVS", "OPT1", "7", day(2024, 1, 15), day(2024, 2, 14)),
+        ("d.dat", 2): ("WUSG", "OPT1", "7", day(2024, 2, 1), day(2024, 2, 29)),
+        ("d.dat", 3): ("SRVS", "OPT1", "7", None, None),
+        ("2.pdf", 2): ("pdf", "OPT2", "5", day(2024, 2, 1), day(2024, 2, 29)),
+        ("3.pdf", 2): ("pdf", None, "5", day(2024, 2, 1), day(2024, 2, 29)),
+        ("4.pdf", 2): ("pdf", None, "5", day(2024, 2, 1), day(2024, 2, 29)),
+    }
