@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import (
-    accounting, attempts, carriers, envelopes, gates, landing, matching, publication, reports, run_requests, runs,
-    ticket_events, tickets,
+    accounting, attempts, carriers, envelopes, gates, landing, lookups, matching, precedence, publication, reports,
+    run_requests, runs, ticket_events, tickets,
 )
 from tallyline.operators import lines as line_ops
 from tallyline.plans.materialize import materialize
@@ -247,6 +247,28 @@ def exception_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _recon(spark, tables_dir).evidence
 
 
+def reconcile_by_precedence(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The reconciliation report under several matching rules, the strongest evidence first.
+
+    Matched lines and rows that need review are published apart, by provider, year and month, in
+    a new folder of ``output`` or of the session's shared folder.
+    """
+    r = _recon(spark, tables_dir)
+    found = materialize(precedence.candidates_by_rule(r.parsed, r.billing), "candidates")
+    report = materialize(precedence.match_by_precedence(r.parsed, r.billing, found), "report")
+    folder = f"{output or checkpoint_root(spark) + '/precedence-reports'}/{uuid.uuid4().hex}"
+    matched = F.col("status") == "auto_matched"
+    publication.write_by_month(report.where(matched), f"{folder}/matched")
+    publication.write_by_month(report.where(~matched), f"{folder}/review")
+    return report.select(*precedence.RESULT_COLUMNS)
+
+
+def budget_investigations(spark: SparkSession, tables_dir: str, budget: int = 10_000) -> DataFrame:
+    """How many evidence records each unresolved line gets out of one budget, the costliest first."""
+    r = _recon(spark, tables_dir)
+    return matching.budget_investigations(r.exception_lines, r.billing, budget)
+
+
 def unbilled_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services that suppliers charge for but that no billing record covers in any month."""
     r = _recon(spark, tables_dir)
@@ -383,6 +405,11 @@ def check_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_requests.check_provenance(_t(spark, tables_dir, "run_receipts"), sources, landed, landing.route_packages(landed))
 
 
+def freeze_billing_lookups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The billing lookup that each reconciliation run's invoice lines call for, against the recorded one."""
+    return lookups.freeze_billing_lookups(_t(spark, tables_dir, "run_requests"), _t(spark, tables_dir, "run_log"), _recon(spark, tables_dir).parsed)
+
+
 def verify_candidate_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per answer to a billing lookup: which parts differ from the frozen lookup."""
     return run_requests.verify_candidate_binding(

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.text import canonical_carrier, normalize_service_id
+from tallyline.plans.running import running_total
 
 LINE_KEY = ["package_id", "member_path", "first_row_no"]
 RULE_ID = "service_account_period"
 EVIDENCE_LIMIT = 20
+EVIDENCE_WINDOW = ["provider", "account", "period_start", "period_end"]
 
 BILLING_COLUMNS = {
     "candidate_id": "string",
@@ -93,17 +95,17 @@ def read_billing(billing: DataFrame, mapping: BillingMapping | None = None) -> D
     )
 
 
-def _months(start: Column, end: Column) -> Column:
+def covered_months(start: Column, end: Column) -> Column:
     lo = F.trunc(F.least(start, end), "month")
     hi = F.trunc(F.greatest(start, end), "month")
     return F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))
 
 
-def _overlaps(l_start: Column, l_end: Column, b_start: Column, b_end: Column) -> Column:
+def overlaps(l_start: Column, l_end: Column, b_start: Column, b_end: Column) -> Column:
     return (b_start <= l_end) & (b_end >= l_start)
 
 
-def _first_shared_month(l_start: Column, l_end: Column, b_start: Column, b_end: Column) -> Column:
+def first_shared_month(l_start: Column, l_end: Column, b_start: Column, b_end: Column) -> Column:
     return F.greatest(
         F.trunc(F.least(l_start, l_end), "month"), F.trunc(F.least(b_start, b_end), "month")
     )
@@ -113,14 +115,14 @@ def _bucketed_lines(lines: DataFrame, keys: list[str]) -> DataFrame:
     ok = F.lit(True)
     for k in keys + ["period_start", "period_end"]:
         ok = ok & F.col(k).isNotNull()
-    return lines.filter(ok).select("*", F.explode(_months(F.col("period_start"), F.col("period_end"))).alias("_month"))
+    return lines.filter(ok).select("*", F.explode(covered_months(F.col("period_start"), F.col("period_end"))).alias("_month"))
 
 
 def _bucketed_billing(billing: DataFrame, keys: list[str]) -> DataFrame:
     ok = F.lit(True)
     for k in keys + ["period_start", "period_end"]:
         ok = ok & F.col(k).isNotNull()
-    return billing.filter(ok).select("*", F.explode(_months(F.col("period_start"), F.col("period_end"))).alias("_month"))
+    return billing.filter(ok).select("*", F.explode(covered_months(F.col("period_start"), F.col("period_end"))).alias("_month"))
 
 
 def retrieve_candidates(lines: DataFrame, billing: DataFrame) -> DataFrame:
@@ -150,8 +152,8 @@ def retrieve_candidates(lines: DataFrame, billing: DataFrame) -> DataFrame:
         F.col("period_start").alias("b_start"), F.col("period_end").alias("b_end"), "_month",
     )
     pairs = lb.join(bb, ["_p", "_a", "_s", "_month"], "inner").filter(
-        _overlaps(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end"))
-        & (F.col("_month") == _first_shared_month(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end")))
+        overlaps(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end"))
+        & (F.col("_month") == first_shared_month(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end")))
     )
     return pairs.select(*LINE_KEY, "candidate_id", "customer_service_id", "billed_amount")
 
@@ -195,7 +197,7 @@ def flag_one_to_many(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _in_scope_billing(lines: DataFrame, billing: DataFrame) -> DataFrame:
+def billing_in_scope(lines: DataFrame, billing: DataFrame) -> DataFrame:
     """Billing records sharing provider and account with some line whose window overlaps."""
     windows = _bucketed_lines(
         lines.select("provider", "account", "period_start", "period_end").distinct(),
@@ -209,7 +211,7 @@ def _in_scope_billing(lines: DataFrame, billing: DataFrame) -> DataFrame:
     )
     cond = (
         (bb["_p"] == windows["_p"]) & (bb["_a"] == windows["_a"]) & (bb["_month"] == windows["_month"])
-        & _overlaps(windows["l_start"], windows["l_end"], bb["period_start"], bb["period_end"])
+        & overlaps(windows["l_start"], windows["l_end"], bb["period_start"], bb["period_end"])
     )
     hits = bb.join(windows, cond, "left_semi")
     return hits.drop("_p", "_a", "_month").dropDuplicates(["candidate_id"])
@@ -217,7 +219,7 @@ def _in_scope_billing(lines: DataFrame, billing: DataFrame) -> DataFrame:
 
 def billing_only_records(lines: DataFrame, billing: DataFrame, pairs: DataFrame) -> DataFrame:
     """In-scope billing records that no invoice line reached."""
-    scoped = _in_scope_billing(lines, billing)
+    scoped = billing_in_scope(lines, billing)
     return scoped.join(pairs.select("candidate_id"), "candidate_id", "left_anti").select(
         "candidate_id", "provider", "supplier_invoice_account", "customer_service_id",
         "period_start", "period_end", "amount",
@@ -260,16 +262,12 @@ def unbilled_services(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: int = EVIDENCE_LIMIT) -> DataFrame:
-    """Bounded billing evidence per unresolved line: the first ``limit`` records by candidate id.
+def evidence_by_window(exception_lines: DataFrame, billing: DataFrame) -> DataFrame:
+    """(window, candidate_id): the billing records of the account that overlap each window of the lines.
 
-    Evidence shares provider and supplier invoice account with the line and overlaps its
-    window, whatever its service. The cap is the feature (an investigation budget); the
-    per-line total is counted exactly to set ``truncated``.
+    Lines of one account and window share their evidence, so it is gathered per window.
     """
-    # lines of one account and window share their evidence, so it is gathered per window
-    window = ["provider", "account", "period_start", "period_end"]
-    lb = _bucketed_lines(exception_lines.select(*window).distinct(), ["provider", "account"]).select(
+    lb = _bucketed_lines(exception_lines.select(*EVIDENCE_WINDOW).distinct(), ["provider", "account"]).select(
         F.col("provider").alias("_p"), F.col("account").alias("_a"),
         F.col("period_start").alias("l_start"), F.col("period_end").alias("l_end"), "_month",
     )
@@ -280,21 +278,46 @@ def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: in
         "candidate_id", F.col("provider").alias("_p"), F.col("supplier_invoice_account").alias("_a"),
         F.col("period_start").alias("b_start"), F.col("period_end").alias("b_end"), "_month",
     )
-    pairs = lb.join(bb, ["_p", "_a", "_month"], "inner").filter(
-        _overlaps(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end"))
-        & (F.col("_month") == _first_shared_month(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end")))
+    return lb.join(bb, ["_p", "_a", "_month"], "inner").filter(
+        overlaps(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end"))
+        & (F.col("_month") == first_shared_month(F.col("l_start"), F.col("l_end"), F.col("b_start"), F.col("b_end")))
     ).select(
         F.col("_p").alias("provider"), F.col("_a").alias("account"),
         F.col("l_start").alias("period_start"), F.col("l_end").alias("period_end"), "candidate_id",
     )
-    totals = pairs.groupBy(*window).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*window).orderBy("candidate_id")
+
+
+def exception_evidence(exception_lines: DataFrame, billing: DataFrame, limit: int = EVIDENCE_LIMIT) -> DataFrame:
+    """Bounded billing evidence per unresolved line: the first ``limit`` records by candidate id.
+
+    Evidence shares provider and supplier invoice account with the line and overlaps its
+    window, whatever its service. The cap is the feature (an investigation budget); the
+    per-line total is counted exactly to set ``truncated``.
+    """
+    pairs = evidence_by_window(exception_lines, billing)
+    totals = pairs.groupBy(*EVIDENCE_WINDOW).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*EVIDENCE_WINDOW).orderBy("candidate_id")
     top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
-    return exception_lines.select(*LINE_KEY, *window).join(top.join(totals, window), window).select(
+    return exception_lines.select(*LINE_KEY, *EVIDENCE_WINDOW).join(top.join(totals, EVIDENCE_WINDOW), EVIDENCE_WINDOW).select(
         *LINE_KEY, "candidate_id", F.col("rank").cast("int").alias("rank"), (F.col("_n") > limit).alias("truncated"),
     )
 
 
+def budget_investigations(exception_lines: DataFrame, billing: DataFrame, budget: int, limit: int = EVIDENCE_LIMIT) -> DataFrame:
+    """How many evidence records each unresolved line is granted out of one ``budget`` for all.
+
+    A line wants all that is ``available``, up to ``limit``. Lines are served by absolute amount,
+    the largest first and unknown ones last, until the budget is spent; ``cut`` marks those that
+    got less than there is.
+    """
+    counts = evidence_by_window(exception_lines, billing).groupBy(*EVIDENCE_WINDOW).agg(F.count(F.lit(1)).alias("available"))
+    lines = exception_lines.select(*LINE_KEY, *EVIDENCE_WINDOW, F.abs("amount").alias("cost")).join(counts, EVIDENCE_WINDOW, "left")
+    lines = lines.select(*LINE_KEY, "cost", F.coalesce("available", F.lit(0)).alias("available")).withColumn("wanted", F.least("available", F.lit(limit)))
+    served = running_total(lines, "wanted", [F.desc_nulls_last("cost"), *map(F.asc, LINE_KEY)], "spent")
+    granted = F.greatest(F.least("wanted", F.lit(budget) - (F.col("spent") - F.col("wanted"))), F.lit(0)).cast("bigint")
+    return served.select(*LINE_KEY, "available", granted.alias("granted"), (granted < F.col("available")).alias("cut"))
+
+
 # DuckDB statement of read_billing over the billing_records table, used to test the job.
 READ_BILLING_SQL = r"""
 SELECT candidate_id,

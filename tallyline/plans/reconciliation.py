@@ -119,14 +119,15 @@ class Reconciliation:
     def exceptions(self) -> DataFrame:
         return reports.exception_set(self.raw)
 
+    @cached_property
+    def exception_lines(self) -> DataFrame:
+        """The parsed lines that the exceptions name."""
+        named = self.exceptions.filter(F.col("row_kind") == "line").select(*matching.LINE_KEY)
+        return named.join(self.parsed, matching.LINE_KEY, "inner")
+
     @cached_property
     def evidence(self) -> DataFrame:
-        exc_lines = (
-            self.exceptions.filter(F.col("row_kind") == "line")
-            .select(*matching.LINE_KEY)
-            .join(self.parsed, matching.LINE_KEY, "inner")
-        )
-        return matching.exception_evidence(exc_lines, self.billing)
+        return matching.exception_evidence(self.exception_lines, self.billing)
 
     @cached_property
     def refined(self) -> DataFrame:
