@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import (
     accounting, attempts, carriers, envelopes, gates, landing, lookups, matching, precedence, publication, reports,
-    run_requests, runs, ticket_events, tickets,
+    run_requests, runs, sections, ticket_events, tickets,
 )
 from tallyline.operators import lines as line_ops
 from tallyline.plans.materialize import materialize
@@ -593,6 +593,22 @@ def check_envelope_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.check_envelope_fields(_t(spark, tables_dir, "envelopes"))
 
 
+def check_operation_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fault in the rules by which operations are checked."""
+    return sections.check_operation_registry(_t(spark, tables_dir, "policies"))
+
+
+def check_envelope_sections(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every wrong field in the sections of the requests whose operation is known.
+
+    The rules of the operations are checked first. Their faults are written as a new folder in
+    ``output``, or in the session's shared folder.
+    """
+    faults = check_operation_registry(spark, tables_dir)
+    faults.write.parquet(f"{output or checkpoint_root(spark) + '/registry-faults'}/{uuid.uuid4().hex}")
+    return envelopes.check_envelope_sections(_t(spark, tables_dir, "envelopes"), _t(spark, tables_dir, "policies"))
+
+
 def check_assertions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and shape of every assertion field."""
     return envelopes.check_assertions(_t(spark, tables_dir, "envelopes"))

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.ids import BOUNDED_ID, SYS_ID, TICKET_TABLES, is_guid, matches
 from tallyline.functions.json import is_object, member, object_keys, parse_strict, string_at
+from tallyline.operators.sections import (
+    FIELD_SECTIONS, INVALID_REGISTRY, OPERATION_NAME, SAFE_ID, SCHEMA_VERSION, check_operation_registry, operations, sound_operations,
+    wrong_fields,
+)
 
 MIN_LENGTH = 2
 MAX_LENGTH = 32_768
 MAX_STRING = 4_096
 MIN_ASSERTION = 32
 INVALID = "INVALID_EXECUTION_ENVELOPE"
-SCHEMA_VERSION = "1.0"
-OPERATION_NAME = r"\A[a-z][a-z0-9_]*\z"
 # Bounds of an operation's own fields where its rules set none.
 MAX_FIELD = 512
 MAX_ITEMS = 64
@@ -81,24 +83,34 @@ def objects(envelopes: DataFrame) -> DataFrame:
     return parsed_envelopes(envelopes).filter(F.col("_obj"))
 
 
-def check_envelope_fields(envelopes: DataFrame) -> DataFrame:
-    """Missing required and unknown top-level fields per the document's mode."""
-    o = objects(envelopes)
-    mode = string_at(F.col("v"), "$.mode")
-    keys = object_keys(F.col("v"))
+def _missing_and_unknown(v: Column) -> tuple[Column, Column]:
+    """Sorted names of the required fields that ``v`` lacks, and of those that its mode doesn't know."""
+    mode, keys = string_at(v, "$.mode"), object_keys(v)
     required = F.array(*[F.lit(x) for x in BASE_FIELDS])
     allowed = F.array(*[F.lit(x) for x in BASE_FIELDS])
     for name, (req, optional) in MODE_FIELDS.items():
         required = F.when(mode == name, F.array(*[F.lit(x) for x in req])).otherwise(required)
         allowed = F.when(mode == name, F.array(*[F.lit(x) for x in req + optional])).otherwise(allowed)
-    return o.select(
-        "document_id", mode.alias("mode"),
-        F.coalesce(mode.isin(*MODE_FIELDS), F.lit(False)).alias("known_mode"),
-        F.array_sort(F.array_except(required, keys)).alias("missing"),
-        F.array_sort(F.array_except(keys, allowed)).alias("unknown"),
+    return F.array_sort(F.array_except(required, keys)), F.array_sort(F.array_except(keys, allowed))
+
+
+def _known_mode(v: Column) -> Column:
+    return F.coalesce(string_at(v, "$.mode").isin(*MODE_FIELDS), F.lit(False))
+
+
+def check_envelope_fields(envelopes: DataFrame) -> DataFrame:
+    """Missing required and unknown top-level fields per the document's mode."""
+    v = F.col("v")
+    missing, unknown = _missing_and_unknown(v)
+    return objects(envelopes).select(
+        "document_id", string_at(v, "$.mode").alias("mode"), _known_mode(v).alias("known_mode"), missing.alias("missing"), unknown.alias("unknown"),
     )
 
 
+def _assertion_ok(text: Column) -> Column:
+    return F.coalesce(F.length(text).between(MIN_ASSERTION, MAX_STRING) & ~text.rlike(TOKEN_SHAPE), F.lit(False))
+
+
 def check_assertions(envelopes: DataFrame) -> DataFrame:
     """Every present assertion: length and token shape; non-strings fail."""
     o = objects(envelopes)
@@ -108,9 +120,7 @@ def check_assertions(envelopes: DataFrame) -> DataFrame:
     ])
     e = o.select("document_id", F.explode(items).alias("a")).filter(F.col("a.value").isNotNull())
     s = F.when(F.schema_of_variant("a.value") == "STRING", F.try_variant_get("a.value", "$", "string"))
-    length = F.length(s)
-    ok = F.coalesce(length.between(MIN_ASSERTION, MAX_STRING) & ~s.rlike(TOKEN_SHAPE), F.lit(False))
-    return e.select("document_id", F.col("a.field").alias("field"), length.cast("int").alias("length"), ok.alias("ok"))
+    return e.select("document_id", F.col("a.field").alias("field"), F.length(s).cast("int").alias("length"), _assertion_ok(s).alias("ok"))
 
 
 def check_envelope_identifiers(envelopes: DataFrame) -> DataFrame:
@@ -238,106 +248,117 @@ def _problems(rule: Column, value: Column) -> Column:
     )
 
 
+def _operation_problems(v: Column, fields: Column) -> Column:
+    """(section, field, problem) of every rule in ``fields`` that the document ``v`` breaks."""
+
+    def of(section: str) -> Column:
+        def problems(part: Column) -> Column:
+            held, rules = part["held"], part["rules"]
+            unknown = F.transform(
+                F.array_except(F.map_keys(held), F.transform(rules, lambda f: f["field"])),
+                lambda k: F.struct(F.lit(section).alias("section"), k.alias("field"), F.lit("unknown").alias("problem")),
+            )
+            broken = F.flatten(F.transform(rules, lambda f: F.transform(
+                F.array_compact(_problems(f, F.try_element_at(held, f["field"]))),
+                lambda p: F.struct(F.lit(section).alias("section"), f["field"].alias("field"), p.alias("problem")),
+            )))
+            return F.concat(unknown, broken)
+
+        held = F.try_variant_get(v, f"$.{section}", "map<string,variant>")
+        part = F.struct(held.alias("held"), F.filter(fields, lambda f: f["section"] == section).alias("rules"))
+        # a section that is no object gives nothing here
+        return F.flatten(F.transform(F.filter(F.array(part), lambda x: x["held"].isNotNull()), problems))
+
+    return F.concat(*map(of, FIELD_SECTIONS))
+
+
 def check_operation_fields(envelopes: DataFrame, policies: DataFrame) -> DataFrame:
     """One row (document_id, operation, section, field, problem) per broken rule of the operation.
 
     The rules for an operation's parameters and intended state are in ``policies``. problem is
     missing, unknown, type, constant, length, pattern, items (too many) or item_type. Documents
-    whose operation has no rules, and sections that are no objects, give no rows.
+    whose operation has no rules or faulty ones, and sections that are no objects, give no rows.
     """
-    rules = policies.filter(F.col("kind") == "operation").select(F.col("name").alias("operation"), "fields")
-    v = F.col("v")
-    sections = F.array(*[
-        F.struct(F.lit(s).alias("section"), F.try_variant_get(v, f"$.{s}", "map<string,variant>").alias("held"))
-        for s in ("parameters", "intended_state")
-    ])
-    parts = objects(envelopes).select("document_id", string_at(v, "$.operation").alias("operation"), F.inline(sections))
-    held = parts.filter(F.col("held").isNotNull()).join(rules, "operation").withColumn(
-        "fields", F.filter("fields", lambda f: f["section"] == F.col("section"))
+    rules = sound_operations(policies).select(F.col("name").alias("operation"), "fields")
+    docs = objects(envelopes).withColumn("operation", string_at(F.col("v"), "$.operation")).join(F.broadcast(rules), "operation")
+    return docs.select("document_id", "operation", F.inline(_operation_problems(F.col("v"), F.col("fields"))))
+
+
+def _document_errors(v: Column, fields: Column) -> Column:
+    """All errors of a JSON object but its prohibited content, section by section."""
+
+    def text(path: str) -> Column:
+        return string_at(v, f"$.{path}")
+
+    def unless(ok: Column, message: str) -> Column:
+        return F.when(~F.coalesce(ok, F.lit(False)), F.lit(message))
+
+    def given(path: str) -> Column:
+        return member(v, f"$.{path}").isNotNull()
+
+    missing, unknown = _missing_and_unknown(v)
+    versions = [unless(text(f) == SCHEMA_VERSION, f"invalid {f}") for f in ("schema_version", "operation_schema_version")]
+    identifiers = [
+        unless(matches(text("operation"), OPERATION_NAME), "invalid operation"),
+        unless(matches(text("request_id"), BOUNDED_ID), "invalid request_id"),
+        unless(matches(text("correlation_id"), BOUNDED_ID), "invalid correlation_id"),
+        unless(is_guid(text("cmdb_tenant_id")), "invalid cmdb_tenant_id"),
+        unless(~given("attempt_id") | matches(text("attempt_id"), BOUNDED_ID), "invalid attempt_id"),
+        *[unless(~given(f) | matches(text(f), SAFE_ID), f"invalid {f}") for f in ("claim_id", "state_version")],
+        unless(~given("write_attempted") | text("write_attempted").isin("no", "yes", "unknown"), "invalid write_attempted"),
+    ]
+    assertions = [unless(~given(f) | _assertion_ok(text(f)), f"invalid assertion: {f}") for f in sorted(ASSERTION_FIELDS)]
+    binding = (text("execution_binding.request_id") == text("request_id")) & (text("execution_binding.fingerprint") == text("plan.fingerprint"))
+    return F.concat(
+        F.transform(missing, lambda x: F.concat(F.lit("missing field: "), x)),
+        F.transform(unknown, lambda x: F.concat(F.lit("unknown field: "), x)),
+        F.array_compact(F.array(*versions, *identifiers, *assertions)),
+        F.transform(wrong_fields(v), lambda x: F.concat(F.lit("invalid "), x)),
+        F.array_compact(F.array(unless(~given("execution_binding") | binding, "execution_binding does not match"))),
+        F.array_sort(F.transform(
+            F.coalesce(_operation_problems(v, fields), F.lit([]).cast("array<struct<section:string,field:string,problem:string>>")),
+            lambda p: F.concat_ws(" ", F.concat_ws(".", p["section"], p["field"]), p["problem"]),
+        )),
+        F.array_compact(F.array(unless(_known_mode(v), "unknown mode"))),
     )
-    unknown = F.transform(
-        F.array_except(F.map_keys("held"), F.transform("fields", lambda f: f["field"])),
-        lambda k: F.struct(k.alias("field"), F.lit("unknown").alias("problem")),
-    )
-    broken = F.flatten(F.transform("fields", lambda f: F.transform(
-        F.array_compact(_problems(f, F.try_element_at("held", f["field"]))),
-        lambda p: F.struct(f["field"].alias("field"), p.alias("problem")),
-    )))
-    return held.select("document_id", "operation", "section", F.inline(F.concat(unknown, broken)))
 
 
 def validate_envelopes(spark: SparkSession, envelopes: DataFrame, policies: DataFrame) -> DataFrame:
     """The validator's verdict per document: valid, safe reason code and ordered errors.
 
-    Errors come in section order: size and syntax, fields, versions and operation,
-    identifiers, assertions, plan and approval agreement, the operation's own fields, then
-    prohibited content. An operation that ``policies`` doesn't know is reported alone.
+    Each document is parsed once and every section checked: size and syntax, fields, versions,
+    identifiers, assertions, the sections of ``wrong_fields``, the execution binding, the operation's
+    own fields, then prohibited content. An operation that ``policies`` doesn't know is reported
+    alone, and so is one whose rules are faulty: nothing can be said about its documents. Whether
+    the ticket, customer, target or approver exists is not decided here, only how they are named.
     """
-    v = F.col("v")
-    known = policies.filter(F.col("kind") == "operation").select(F.col("name").alias("operation"), F.lit(True).alias("supported"))
-    named = matches(string_at(v, "$.operation"), OPERATION_NAME)
-    versions = objects(envelopes).select(
-        "document_id", string_at(v, "$.operation").alias("operation"), named.alias("named"),
-        F.array_compact(F.array(*[
-            F.when(~F.coalesce(string_at(v, f"$.{f}") == SCHEMA_VERSION, F.lit(False)), F.lit(f"invalid {f}"))
-            for f in ("schema_version", "operation_schema_version")
-        ], F.when(~named, F.lit("invalid operation")))).alias("e_versions"),
-    ).join(known, "operation", "left").select(
-        "document_id", "e_versions", (F.col("named") & F.col("supported").isNull()).alias("unsupported")
-    )
-    own_fields = check_operation_fields(envelopes, policies).groupBy("document_id").agg(
-        F.array_sort(F.collect_list(F.concat_ws(" ", F.concat_ws(".", "section", "field"), "problem"))).alias("e_own")
-    )
-    syntax = check_envelope_syntax(envelopes)
-    fields = check_envelope_fields(envelopes).select(
-        "document_id", "mode", "known_mode",
-        F.concat(
-            F.transform("missing", lambda x: F.concat(F.lit("missing field: "), x)),
-            F.transform("unknown", lambda x: F.concat(F.lit("unknown field: "), x)),
-        ).alias("e_fields"),
-    )
-    ids = check_envelope_identifiers(envelopes).select(
-        "document_id",
-        F.array_compact(F.array(
-            F.when(~F.col("request_id_ok"), F.lit("invalid request_id")),
-            F.when(~F.col("correlation_id_ok"), F.lit("invalid correlation_id")),
-            F.when(~F.col("table_ok"), F.lit("invalid ticket.table")),
-            F.when(~F.col("sys_id_ok"), F.lit("invalid ticket.sys_id")),
-            F.when(~F.col("tenant_ok"), F.lit("invalid cmdb_tenant_id")),
-        )).alias("e_ids"),
-    )
-    asserts = check_assertions(envelopes).filter(~F.col("ok")).groupBy("document_id").agg(
-        F.array_sort(F.collect_list(F.concat(F.lit("invalid assertion: "), F.col("field")))).alias("e_assert")
-    )
-    agreement = check_plan_approval_agreement(envelopes).select(
-        "document_id",
-        F.array_compact(F.array(
-            F.when(~F.col("fingerprint_ok"), F.lit("invalid plan.fingerprint")),
-            F.when(~F.col("approval_ok"), F.lit("approval does not name the plan fingerprint")),
-            F.when(~F.coalesce(F.col("binding_ok"), F.lit(True)), F.lit("execution_binding does not match")),
-        )).alias("e_plan"),
-    )
+    v, operation = F.col("v"), string_at(F.col("v"), "$.operation")
+    faulty = check_operation_registry(policies).select("operation", F.lit(True).alias("faulty")).distinct()
+    known = operations(policies).select(F.col("name").alias("operation"), "fields", F.lit(True).alias("supported")).dropDuplicates(["operation"])
+    known = known.join(faulty, "operation", "left").withColumn("fields", F.when(F.col("faulty").isNull(), F.col("fields")))
     secrets = scan_prohibited_content(spark, envelopes).groupBy("document_id").agg(
-        F.array_sort(F.collect_set(F.concat(F.lit("prohibited content ("), F.col("kind"), F.lit(") at "), F.col("path")))).alias("e_secret")
+        F.array_sort(F.collect_set(F.concat(F.lit("prohibited content ("), F.col("kind"), F.lit(") at "), F.col("path")))).alias("secrets")
     )
-    out = (
-        syntax.join(fields, "document_id", "left").join(ids, "document_id", "left")
-        .join(asserts, "document_id", "left").join(agreement, "document_id", "left")
-        .join(secrets, "document_id", "left").join(versions, "document_id", "left").join(own_fields, "document_id", "left")
+    docs = parsed_envelopes(envelopes).withColumn("operation", operation).join(F.broadcast(known), "operation", "left").join(secrets, "document_id", "left")
+
+    readable = F.col("length").between(MIN_LENGTH, MAX_LENGTH) & F.col("_obj")
+    unsupported = F.col("supported").isNull() & matches(F.col("operation"), OPERATION_NAME)
+    errors = (
+        F.when(~readable, F.array(F.lit("envelope is not a JSON object of 2 to 32768 characters")))
+        .when(F.col("faulty"), F.array(F.lit("the rules of the operation are faulty")))
+        .when(unsupported, F.array(F.lit("operation is not supported")))
+        .otherwise(F.concat(_document_errors(v, F.col("fields")), F.coalesce("secrets", F.lit([]).cast("array<string>"))))
     )
-    empty = F.array().cast("array<string>")
-    sections = ("e_fields", "e_versions", "e_ids", "e_assert", "e_plan", "e_own", "e_secret")
-    errors = F.when(
-        F.col("code").isNotNull(), F.array(F.lit("envelope is not a JSON object of 2 to 32768 characters"))
-    ).when(F.col("unsupported"), F.array(F.lit("operation is not supported"))).otherwise(
-        F.concat(*[F.coalesce(F.col(c), empty) for c in sections], F.when(F.col("known_mode"), empty).otherwise(F.array(F.lit("unknown mode"))))
-    )
-    reason = (
-        F.when(F.col("code").isNull() & F.col("unsupported"), F.lit("UNSUPPORTED_OPERATION"))
-        .when(F.size(errors) > 0, F.lit(INVALID))
-        .when(F.col("mode") == "execute", F.lit("GENERIC_EXECUTE_NOT_PRODUCTION_PATH"))
-        .otherwise(F.lit("VALID"))
-    )
-    return out.select(
-        "document_id", (reason == "VALID").alias("valid"), reason.alias("safe_reason_code"), errors.alias("errors"),
+    judged = docs.select(
+        "document_id", errors.alias("errors"), (string_at(v, "$.mode") == "execute").alias("generic"),
+        F.when(readable & F.col("faulty"), INVALID_REGISTRY).when(readable & unsupported, "UNSUPPORTED_OPERATION").alias("code"),
     )
+    reason = F.coalesce("code", F.when(F.size("errors") > 0, INVALID).when(F.col("generic"), "GENERIC_EXECUTE_NOT_PRODUCTION_PATH").otherwise("VALID"))
+    return judged.select("document_id", (reason == "VALID").alias("valid"), reason.alias("safe_reason_code"), "errors")
+
+
+def check_envelope_sections(envelopes: DataFrame, policies: DataFrame) -> DataFrame:
+    """(document_id, path): every wrong field of the sections of documents whose operation is known."""
+    known = operations(policies).select(F.col("name").alias("operation")).distinct()
+    docs = objects(envelopes).withColumn("operation", string_at(F.col("v"), "$.operation")).join(F.broadcast(known), "operation", "left_semi")
+    return docs.select("document_id", F.explode(wrong_fields(F.col("v"))).alias("path"))
