@@ -10,7 +10,7 @@ session sets ``spark.sql.variant.allowDuplicateKeys`` (see ``tallyline.session``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,28 @@ def object_keys(v: Column) -> Column:
 def json_texts(v: Column) -> Column:
     """A JSON object as map of key to the canonical JSON text of its value."""
     return F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"), lambda k, x: F.to_json(x))
+
+
+def walk_json(docs: DataFrame, view: str) -> DataFrame:
+    """(id, place, key, v): every value inside the documents (id, v), at any depth, themselves included.
+
+    ``place`` is the way to the value: ``.name`` for a member, ``[3]`` for an array element. The walk is a
+    recursive query over the temporary view ``view``: each level opens the objects and arrays of
+    the one above, so it runs in parallel across documents.
+    """
+    docs.createOrReplaceTempView(view)
+    return docs.sparkSession.sql(f"""
+        WITH RECURSIVE walk(id, place, key, v) AS (
+          SELECT id, CAST(array() AS ARRAY<STRING>), CAST(NULL AS STRING), v FROM {view}
+          UNION ALL
+          SELECT w.id, concat(w.place, array(coalesce(concat('.', e.key), concat('[', e.pos, ']')))), e.key, e.value
+          FROM walk w, LATERAL variant_explode(w.v) AS e
+        )
+        SELECT id, place, key, v FROM walk
+    """)
+
+
+def scalar_text(v: Column) -> Column:
+    """The JSON text of a scalar, the same for equal numbers however they are written."""
+    number = F.when(F.schema_of_variant(v) == "DOUBLE", F.try_variant_get(v, "$", "double").try_cast("decimal(38,18)"))
+    return F.coalesce(F.regexp_replace(number.cast("string"), r"\.?0+$", ""), F.to_json(v))

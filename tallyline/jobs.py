@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import (
-    accounting, attempts, carriers, envelopes, gates, landing, lookups, matching, precedence, publication, reports,
-    run_requests, runs, sections, ticket_events, tickets,
+    accounting, attempts, carriers, envelopes, gates, landing, lookups, matching, precedence, publication,
+    recovery, repeats, reports, run_requests, runs, sections, ticket_events, ticket_plans, tickets,
 )
 from tallyline.operators import lines as line_ops
 from tallyline.plans.materialize import materialize
@@ -483,6 +483,16 @@ def detect_plan_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tickets.detect_plan_changes(_t(spark, tables_dir, "journal_entries"))
 
 
+def fingerprint_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every plan with a fingerprint of what it would do, and whether the stored one identifies it."""
+    return ticket_plans.fingerprint_plans(_t(spark, tables_dir, "journal_entries"), _t(spark, tables_dir, "tickets"))
+
+
+def compare_requests_with_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each execution request has otherwise than the approved plan that it names."""
+    return ticket_plans.compare_requests_with_plans(*[_t(spark, tables_dir, name) for name in ("envelopes", "journal_entries", "tickets")])
+
+
 def bind_approvals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid approval of each ticket's current plan and the formal approval gate."""
     return tickets.bind_approvals(_t(spark, tables_dir, "tickets"), _t(spark, tables_dir, "journal_entries"))
@@ -573,6 +583,12 @@ def classify_write_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attempts.classify_write_outcomes(_t(spark, tables_dir, "attempt_reports"))
 
 
+def recover_uncertain_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the directory shows of every write whose outcome was never proven."""
+    names = ("claims", "journal_entries", "attempt_reports", "directory_users")
+    return recovery.recover_uncertain_writes(*[_t(spark, tables_dir, name) for name in names])
+
+
 def check_result_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per result: bound fields that differ from the request."""
     return attempts.check_result_binding(_t(spark, tables_dir, "attempt_reports"))
@@ -624,6 +640,11 @@ def find_duplicate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelopes.find_duplicate_requests(_t(spark, tables_dir, "envelopes"))
 
 
+def treat_repeated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that ask again for the same change, and how their operation treats the repeat."""
+    return repeats.treat_repeated_requests(_t(spark, tables_dir, "envelopes"))
+
+
 def check_plan_approval_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan, approval and execution-binding agreement inside each envelope."""
     return envelopes.check_plan_approval_agreement(_t(spark, tables_dir, "envelopes"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.ids import BOUNDED_ID, SYS_ID, TICKET_TABLES, is_guid, matches
-from tallyline.functions.json import is_object, member, object_keys, parse_strict, string_at
+from tallyline.functions.json import is_object, member, object_keys, parse_strict, string_at, walk_json
 from tallyline.operators.sections import (
     FIELD_SECTIONS, INVALID_REGISTRY, OPERATION_NAME, SAFE_ID, SCHEMA_VERSION, check_operation_registry, operations, sound_operations,
     wrong_fields,
@@ -183,31 +183,20 @@ def check_plan_approval_agreement(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def _name_hit(key: Column) -> Column:
+def names_secret(key: Column) -> Column:
+    """Whether the name of a JSON member looks secret-bearing."""
     return key.rlike("(?i)" + "|".join(PROHIBITED_NAMES).replace(" ", "[ _-]?"))
 
 
 def scan_prohibited_content(spark: SparkSession, envelopes: DataFrame) -> DataFrame:
     """JSON paths whose names look secret-bearing or whose string values are oversized or token-shaped.
 
-    The walk is a recursive CTE: each level explodes the objects and arrays of the level
-    above, carrying only (document, path, value), so it parallelizes across documents
-    and never collects a document. The value itself is never returned.
+    The value itself is never returned.
     """
-    docs = parsed_envelopes(envelopes).filter(F.col("v").isNotNull()).select("document_id", "v")
-    view = "_tallyline_scan_docs"
-    docs.createOrReplaceTempView(view)
-    walked = spark.sql(f"""
-        WITH RECURSIVE walk(document_id, path, key, v) AS (
-          SELECT document_id, '$', CAST(NULL AS STRING), v FROM {view}
-          UNION ALL
-          SELECT w.document_id,
-                 CASE WHEN e.key IS NULL THEN concat(w.path, '[', e.pos, ']') ELSE concat(w.path, '.', e.key) END,
-                 e.key, e.value
-          FROM walk w, LATERAL variant_explode(w.v) AS e
-        )
-        SELECT document_id, path, key, v FROM walk
-    """)
+    docs = parsed_envelopes(envelopes).filter(F.col("v").isNotNull()).select(F.col("document_id").alias("id"), "v")
+    walked = walk_json(docs, "_tallyline_scan_docs").select(
+        F.col("id").alias("document_id"), F.concat(F.lit("$"), F.array_join("place", "")).alias("path"), "key", "v"
+    )
     s = F.when(F.schema_of_variant("v") == "STRING", F.try_variant_get("v", "$", "string"))
     token = (
         F.lower(s).startswith("bearer ")
@@ -215,7 +204,7 @@ def scan_prohibited_content(spark: SparkSession, envelopes: DataFrame) -> DataFr
         | s.rlike(TOKEN_SHAPE)
     )
     kinds = F.array_compact(F.array(
-        F.when(F.coalesce(_name_hit(F.col("key")), F.lit(False)), F.lit("name")),
+        F.when(F.coalesce(names_secret(F.col("key")), F.lit(False)), F.lit("name")),
         F.when(F.length(s) > MAX_STRING, F.lit("oversized")),
         F.when(F.coalesce(F.length(s) <= MAX_STRING, F.lit(False)) & F.coalesce(token, F.lit(False)), F.lit("token_value")),
     ))
