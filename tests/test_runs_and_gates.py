@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline import jobs
-from tallyline.operators import gates, run_requests
+from tallyline.operators import gates, run_requests, tickets
+from tallyline.sources.tables import read_table
 
 DAY = dt.date(2024, 5, 1), dt.date(2024, 5, 31)
 ASKED = dt.datetime(2024, 6, 1)
@@ -200,3 +201,17 @@ def test_every_run_request_is_answered_and_leaves_its_outputs(spark, sf001, tmp_
         assert (r.lines is None) == (r.stop_code is not None)
         if r.auto_matched is not None:
             assert r.auto_matched + r.no_match + r.multi_match == r.lines
+
+
+def test_pages_follow_a_cursor_while_tickets_arrive(spark, sf001):
+    """Pages of fifty; a ticket that arrives behind the cursor is seen, one that leaves doesn't shift the rest."""
+    table, events = read_table(spark, sf001, "tickets"), read_table(spark, sf001, "ticket_events")
+    whole = [r["sys_id"] for r in tickets.select_tickets(table, events).orderBy("position").collect()]
+    seen, after = [], None
+    while page := tickets.next_page(table, events, after, 50).collect():
+        seen += [r["sys_id"] for r in page]
+        after = (page[-1]["opened_at"], page[-1]["sys_id"])
+        if len(seen) == 50:
+            late = table.where(F.col("sys_id") == seen[0]).withColumns({"sys_id": F.lit("late"), "opened_at": F.lit(after[0]) + F.expr("interval 1 second")})
+            table = table.where(F.col("sys_id") != seen[1]).unionByName(late)
+    assert [x for x in seen if x != "late"] == whole and seen.count("late") == 1
