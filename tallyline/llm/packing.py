@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -29,33 +29,47 @@ ship_by_value(__name__)
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
 SPLITS = 256
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"  # the name of its two files: ranks (.tiktoken) and a full definition (.json)
 SPECIAL = {"<|endoftext|>": 50256}
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "key struct<doc_id:bigint,twin:binary>, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
-def encoder(ranks: bytes):
-    """The byte-level BPE whose vocabulary file has the content ``ranks``."""
+def encoder(ranks: bytes, definition: bytes) -> Callable[[str], list[int]]:
+    """What turns a text into ids of the byte-level BPE whose vocabulary files have these contents.
+
+    The fast library gives up on very long runs of white space; the other one then gives the same ids.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=SPECIAL)
+    fast = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=SPECIAL)
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return Tokenizer.from_buffer(definition).encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE, end: int = END_OF_DOCUMENT) -> DataFrame:
     """(key, piece, start, length, ids_crc32) of every document's ids, cut to ``capacity``.
 
-    Of a document longer than the capacity only the first piece may be shorter.
+    ``vocabulary`` is the path of the vocabulary's files without their endings. Of a document
+    longer than the capacity only the first piece may be shorter.
     """
-    ranks = Path(vocabulary).read_bytes()  # goes with the tasks: machines need no copy
+    # these go with the tasks: machines need no copy
+    ranks, definition = (Path(f"{vocabulary}.{kind}").read_bytes() for kind in ("tiktoken", "json"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = encoder(ranks)
+        encode = encoder(ranks, definition)
         for batch in batches:
             rows = []
             for doc_id, twin, text in zip(batch["doc_id"], batch["twin"], batch["text"], strict=True):
-                ids = np.array([*bpe.encode(text, allowed_special="all"), end], "<u4")
+                ids = np.array([*encode(text), end], "<u4")
                 cut = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 key = {"doc_id": None if pd.isna(doc_id) else int(doc_id), "twin": twin}
                 rows += [(key, i, a, b - a, zlib.crc32(ids[a:b].tobytes())) for i, (a, b) in enumerate(zip(cut[:-1], cut[1:], strict=True))]

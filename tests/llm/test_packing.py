@@ -63,3 +63,12 @@ def test_pieces_hold_the_documents_ids(spark):
         assert [a for a, _ in sorted(items)] == [0, *ends[:-1]] and ends[-1] <= 50
     assert len(places) == len(one_by_one([r["length"] for r in rows], 50))
     assert pack(no_documents(spark), vocabulary()).count() == 0
+
+
+def test_runs_of_any_length_are_packed(spark):
+    """Millions of spaces, line breaks or letters, which no real text has."""
+    reader = tokenizers.Tokenizer.from_file(f"{vocabulary()}.json")
+    texts = [" " * 3_000_000 + "a", "\n" * 3_000_000 + "a", "b" * 3_000_000]
+    rows = pack(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), vocabulary(), capacity=10_000_000).collect()
+    crc = lambda text: zlib.crc32(np.array([*reader.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes())
+    assert {r["key"]["doc_id"]: r["ids_crc32"] for r in rows} == {i: crc(t) for i, t in enumerate(texts)}
