@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tallyline.llm.common import broadcast_if_small, documents, keyed, let, stage, up_to
 from tallyline.sources.tables import read_table
 
-# Positions that count. With one word in five replaced, one of the patterns fits any
-# passage of OVERLAP words or more.
-SEEDS = ((0, 1, 2, 3, 5), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7))
+# Positions that count. With up to one word in five replaced, whichever they are, one of the
+# patterns fits any passage that is long enough for all of them.
+SEEDS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 OVERLAP = 13
 SIMILARITY = 0.8
+TELLING = 3  # words from which a passage says something wherever it stands
 # A character, with its marks, of the scripts that put no spaces between words.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*"
 
@@ -52,13 +53,14 @@ def _find_whole(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def of(words: Column) -> Column:
         def runs(n: int) -> Column:
-            run = lambda i: F.struct(i.alias("start_word"), F.xxhash64(F.lit(n), F.slice(words, i + 1, n)).alias("run"))
+            run = lambda i: F.struct(i.alias("start_word"), F.size(words).alias("of"), F.xxhash64(F.lit(n), F.slice(words, i + 1, n)).alias("run"))
             return F.transform(up_to(F.size(words) - (n - 1)), run)
 
         return F.concat(*map(runs, sizes))
 
     sought = items.select("item_id", F.size("item").alias("n_words"), F.xxhash64(F.size("item"), "item").alias("run"))
     found = keyed(docs).select("key", F.inline(let(word_hashes(F.col("text")), of))).join(broadcast_if_small(sought), "run")
+    found = found.where((F.col("n_words") >= TELLING) | (F.col("n_words") == F.col("of")))
     return found.select("key", "item_id", "start_word", "n_words", F.lit(1.0).alias("similarity")).distinct()
 
 
@@ -68,8 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = OVERLAP, si
     A leak is an item, or an aligned stretch of ``overlap`` of its words, in which at least
     the share ``similarity`` of words is equal. Reported is the item if it is found whole,
     else the best stretch. Items shorter than the longest pattern are found only whole and
-    unchanged, but then everywhere, even where ordinary language has the same few words;
-    ``n_words`` tells them. Null or empty texts match nothing. Items repeated verbatim count once.
+    unchanged; those of fewer than TELLING words, which any text may hold, only where a document is
+    nothing else. Null or empty texts match nothing. Items repeated verbatim count once.
     """
     items = benchmark.select("item_id", word_hashes(F.coalesce("text", F.lit(""))).alias("item")).distinct()
     items, long = stage(items.where(F.size("item") > 0), "items"), F.size("item") > max(s[-1] for s in SEEDS)

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from odd_rows import no_documents, odd_documents
 from tallyline.llm.decontamination import find_leaks
@@ -35,6 +36,28 @@ def test_finds_short_items_and_scripts_without_spaces(spark):
     assert sorted((r["key"]["doc_id"], *r[1:]) for r in out.collect()) == [(1, 1, 1, 6, 1.0), (4, 2, 4, 13, 1.0), (5, 3, 0, 3, 1.0), (5, 3, 3, 3, 1.0)]
 
 
+def test_any_fifth_of_the_words_may_be_replaced(spark):
+    """Every item of 8 to 16 words, with every choice of replaced words."""
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(8, 17)]
+    docs, expected = [], set()
+    for n, text in items:
+        for places in combinations(range(n), n // 5):
+            words = [f"new{k}" if k in places else w for k, w in enumerate(text.split())]
+            expected.add((len(docs), n))
+            docs.append((len(docs), f"before {' '.join(words)} after it"))
+    out = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r["key"]["doc_id"], r["item_id"]) for r in out.collect()} == expected
+
+
+def test_a_common_word_is_no_leak(spark):
+    items = [(n, " ".join(f"w{k}" for k in range(n))) for n in range(1, 31)]
+    docs = [(n, f"and {text} again") for n, text in items] + [(100 + n, text) for n, text in items[:2]]
+    out = find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    found = {(r["key"]["doc_id"], r["item_id"]) for r in out.collect()}
+    assert {(n, n) for n in range(3, 31)} | {(101, 1), (102, 2)} <= found
+    assert not any(i < 3 for d, i in found if d < 100)
+
+
 def test_odd_rows(spark):
     items = spark.createDataFrame([(1, "line 3 of a very long text with words 21 and 39"), (2, None), (None, "too short"), (1, "")], "item_id bigint, text string")
     out = find_leaks(odd_documents(spark), items)
