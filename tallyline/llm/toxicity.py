@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.llm.common import broadcast_if_small, documents, keyed, let, row_key, stage, up_to
+from tallyline.llm.common import broadcast_if_small, documents, let, row_key, stage, text_of, up_to
 from tallyline.sources.tables import read_table
 
 ORDER = 9  # characters of the longest expressions, the predicted one included
@@ -158,6 +158,15 @@ def calibrate(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return weights
 
 
+def short_key(docs: DataFrame) -> Column:
+    """The rows' keys with a 64-bit hash of the text, as every word of a document is shuffled with its key.
+
+    Only rows that share an id, or have none, need the hash to tell them apart.
+    """
+    key = row_key(docs)
+    return F.struct(key["doc_id"].alias("doc_id"), F.xxhash64(key["twin"]).alias("twin"))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` as structs ``row`` with ``score``, the probability that a document is toxic.
 
@@ -169,18 +178,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     known = stage(known.withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(8)) == 0), "labels")
-    texts = keyed(docs)
+    texts = docs.select(short_key(docs).alias("key"), text_of(docs).alias("text"))
     learnt = broadcast_if_small(known.where("not apart"))
     words = stage(count_words(texts.select("key.doc_id", "text").join(learnt, "doc_id", "left")), "words")
     measured = stage(compare(texts, stage(word_ratios(words, *train(words)), "word-ratios")), "measures")
 
-    sample = docs.select(row_key(docs).alias("key")).distinct().join(measured, "key", "left").fillna(0.0)
+    sample = docs.select(short_key(docs).alias("key")).distinct().join(measured, "key", "left").fillna(0.0)
     sample = sample.join(known.where("apart"), F.col("key.doc_id") == F.col("doc_id"))
     rows = sample.orderBy(F.xxhash64("doc_id", F.lit(1)), "key").limit(CALIBRATION_ROWS).select("whole", "telling", "toxic").toPandas()
     whole, telling, constant = map(float, calibrate(rows[["whole", "telling"]].to_numpy(float), rows["toxic"].to_numpy(float)))
 
     evidence = F.coalesce("whole", F.lit(0.0)) * whole + F.coalesce("telling", F.lit(0.0)) * telling + constant
-    scored = docs.select(F.struct("*").alias("row"), row_key(docs).alias("key")).join(broadcast_if_small(measured), "key", "left")
+    scored = docs.select(F.struct("*").alias("row"), short_key(docs).alias("key")).join(broadcast_if_small(measured), "key", "left")
     return scored.select("row", (1 / (1 + F.exp(-evidence))).alias("score"))
 
 
