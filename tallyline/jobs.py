@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import (
-    accounting, attempts, carriers, envelopes, gates, landing, lookups, matching, precedence, publication,
-    recovery, repeats, reports, run_requests, runs, sections, ticket_events, ticket_plans, tickets,
+    accounting, attempts, billing_audits, carriers, envelopes, gates, landing, lookups, matching, persistence, precedence,
+    publication, recovery, repeats, reports, run_requests, runs, sections, ticket_events, ticket_plans, tickets, write_trail,
 )
 from tallyline.operators import lines as line_ops
 from tallyline.plans.materialize import materialize
@@ -275,6 +275,18 @@ def unbilled_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.unbilled_services(r.parsed, r.pairs)
 
 
+def find_missing_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which customers are billed for a supplier account without a usable invoice of it."""
+    r = _recon(spark, tables_dir)
+    return billing_audits.find_missing_invoices(r.billing, r.lines, r.quarantine)
+
+
+def customer_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer account and month: what matched services cost at the suppliers and what is billed."""
+    r = _recon(spark, tables_dir)
+    return billing_audits.customer_margins(r.matches, r.billing)
+
+
 # --- reports -----------------------------------------------------------------------------
 
 def raw_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,6 +348,16 @@ def resume_reconciliation_run(spark: SparkSession, tables_dir: str, run_id: str
     return reports.raw_report(store(r.report_rows, "report"))
 
 
+def persist_results(spark: SparkSession, tables_dir: str, output: str | None = None,
+                    policy: persistence.PersistencePolicy = persistence.PersistencePolicy(core_rows=True)) -> DataFrame:
+    """Persist the raw report and the accepted resolutions, each if its gate in ``policy`` is open.
+
+    They replace what an earlier run persisted in ``output``, or in the session's shared folder.
+    """
+    r = _recon(spark, tables_dir)
+    return persistence.persist_results(r.raw, persistence.accepted_resolutions(r.refined), policy, output or f"{checkpoint_root(spark)}/persisted")
+
+
 def publish_parsed(r: Reconciliation, output: str | None = None) -> str:
     """Write parsed lines, findings, row accounting and financial totals; returns their folder.
 
@@ -589,6 +611,12 @@ def recover_uncertain_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.recover_uncertain_writes(*[_t(spark, tables_dir, name) for name in names])
 
 
+def audit_completed_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every directory write with the links missing between its claim, approved plan and proof."""
+    names = ("claims", "tickets", "journal_entries", "attempt_reports", "ticket_events")
+    return write_trail.audit_completed_writes(*[_t(spark, tables_dir, name) for name in names])
+
+
 def check_result_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per result: bound fields that differ from the request."""
     return attempts.check_result_binding(_t(spark, tables_dir, "attempt_reports"))
