@@ -114,7 +114,9 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> t
 def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3, rounds: int = 400) -> np.ndarray:
     """Weights (the last is the constant) of a logistic model of the probabilities ``y``."""
     weights, speed = np.zeros(x.shape[1] + 1), np.zeros(x.shape[1] + 1)
-    step = 4 / (1 + (x.astype(np.float64) ** 2).sum(1).mean()) if len(x) else 0
+    # a few rows at a time, as a copy of them all in double precision takes twice the room of the rows
+    squares = [(x[i : i + 256].astype(np.float64) ** 2).sum(1) for i in range(0, len(x), 256)]
+    step = 4 / (1 + np.concatenate(squares).mean()) if len(x) else 0
     for _ in range(rounds if len(x) else 0):
         ahead = weights + 0.9 * speed
         miss = 1 / (1 + np.exp(-np.clip(x @ ahead[:-1].astype(np.float32) + ahead[-1], -30, 30))) - y
@@ -154,7 +156,7 @@ def judge_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS, threshold
     chosen = texts.select("key", F.xxhash64("key").alias("_order")).orderBy("_order", "key").limit(training_rows)
     sample = texts.join(F.broadcast(chosen.select("key")), "key", "left_semi").select("text").mapInPandas(describe, "x binary, y double")
     rows = sample.toPandas()
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, FEATURES)
+    x = np.frombuffer(b"".join(rows.pop("x")), np.float32).reshape(-1, FEATURES)
     weights = fit_linear(x, rows["y"].to_numpy(float))
 
     @F.pandas_udf("double")

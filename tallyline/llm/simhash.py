@@ -80,12 +80,13 @@ def near_links(fps: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFr
     cut = [F.shiftrightunsigned("fp", a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     blocks = F.array(*[F.struct(F.lit(n).alias("pair"), cut[i].alias("x"), cut[j].alias("y")) for n, (i, j) in enumerate(combinations(range(pieces), 2))])
     met = fps.select("fp", F.explode(blocks).alias("block"))
-    met = met.join(met.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "block")
+    # joined by merging: Spark takes the blocks to be no larger than the fingerprints they come from, and would broadcast them
+    met = met.join(met.groupBy("block").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("merge"), "block")
     small = met.where(F.col("n") <= tile).groupBy("block").agg(F.collect_list("fp").alias("values")).select("values")
     # more than fit a tile: cut by population count, and further by hash
     part = F.pmod(F.xxhash64("fp"), F.ceil(F.col("n") / tile))
     tiles = met.where(F.col("n") > tile).groupBy("block", F.bit_count("fp").alias("bits"), part.alias("part")).agg(F.collect_list("fp").alias("values"))
-    a, b = tiles.alias("a"), tiles.alias("b")
+    a, b = tiles.alias("a"), tiles.alias("b").hint("merge")
     ahead = (F.col("b.bits") > F.col("a.bits")) | ((F.col("b.bits") == F.col("a.bits")) & (F.col("b.part") >= F.col("a.part")))
     pairs = a.join(b, (F.col("a.block") == F.col("b.block")) & ahead & (F.col("b.bits") <= F.col("a.bits") + radius))
     large = pairs.select(F.array_distinct(F.concat("a.values", "b.values")).alias("values"))

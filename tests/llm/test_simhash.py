@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from odd_rows import no_documents, odd_documents
 from tallyline.llm.simhash import links_within, near_duplicates, near_links, simhash
@@ -59,3 +60,10 @@ def test_near_and_odd_documents(spark):
     by_id = {k[0]: r["component_id"] for k, r in rows.items()}
     assert by_id[6] == 5 and by_id[7] == 7
     assert near_duplicates(no_documents(spark)).count() == 0
+
+
+def test_fingerprints_by_block_are_not_broadcast(spark):
+    # few enough to be broadcast, but not once each is there for every pair of pieces
+    links = near_links(spark.range(3000).select(F.xxhash64("id").alias("fp")).distinct())
+    links.collect()
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
