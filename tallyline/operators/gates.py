@@ -1,6 +1,7 @@
 """The gates in front of every write, and the one next step of each ticket.
 
-A gate that is false blocks, and so does one that nothing in the tables settles.
+A gate that is false blocks, and so does one that nothing in the tables settles. What is known
+per ticket is joined by merging, as every such table grows with the tickets.
 """
 
 from __future__ import annotations
@@ -64,10 +65,10 @@ def _claims(tickets: DataFrame, plans: DataFrame, claims: DataFrame, events: Dat
     """Per ticket with claims on its current plan: whether one was consumed, one may be used, and in which tenant."""
     versions = events.groupBy("ticket_sys_id").agg(F.max("version").alias("version"))
     own = (
-        claims.join(plans, (claims["ticket_sys_id"] == plans["sys_id"]) & (claims["plan_entry_id"] == plans["latest_plan_entry_id"]))
-        .join(versions, "ticket_sys_id", "left")
-        .join(tickets.select("sys_id", at.alias("at")), "sys_id")
-        .join(tenants.select("sys_id", "mapped_tenant"), "sys_id", "left")
+        claims.join(plans.hint("merge"), (claims["ticket_sys_id"] == plans["sys_id"]) & (claims["plan_entry_id"] == plans["latest_plan_entry_id"]))
+        .join(versions.hint("merge"), "ticket_sys_id", "left")
+        .join(tickets.select("sys_id", at.alias("at")).hint("merge"), "sys_id")
+        .join(tenants.select("sys_id", "mapped_tenant").hint("merge"), "sys_id", "left")
     )
     now = F.col("at")
     usable = (
@@ -93,7 +94,7 @@ def _requests(envelopes: DataFrame, policies: DataFrame, environment: str) -> Da
     )
     broken = check_operation_fields(envelopes, policies).select("document_id").distinct().withColumn("broken", F.lit(True))
     enabled = check_enablement(envelopes, policies, (environment,)).select("document_id", "enabled")
-    return latest.join(broken, "document_id", "left").join(enabled, "document_id", "left")
+    return latest.join(broken.hint("merge"), "document_id", "left").join(enabled.hint("merge"), "document_id", "left")
 
 
 def evaluate_gates(
@@ -114,12 +115,12 @@ def evaluate_gates(
     changes = detect_plan_changes(journal).select(F.col("ticket_sys_id").alias("sys_id"), "plan_changed")
     out = (
         tickets.select("sys_id", "ticket_table", "state", "assigned_to", "formal_approval")
-        .join(triaged.select("sys_id", F.col("code").isNull().alias("single")), "sys_id")
-        .join(plans, "sys_id", "left").join(approvals, "sys_id", "left").join(changes, "sys_id", "left")
-        .join(_claims(tickets, plans, claims, events, tenants, at), "sys_id", "left")
-        .join(tenants.select("sys_id", F.coalesce("code", F.lit("OK")).alias("tenant_code")), "sys_id", "left")
-        .join(targets.select("sys_id", F.col("code").isNull().alias("found")), "sys_id", "left")
-        .join(_requests(envelopes, policies, environment), "sys_id", "left")
+        .join(triaged.select("sys_id", F.col("code").isNull().alias("single")).hint("merge"), "sys_id")
+        .join(plans.hint("merge"), "sys_id", "left").join(approvals.hint("merge"), "sys_id", "left").join(changes.hint("merge"), "sys_id", "left")
+        .join(_claims(tickets, plans, claims, events, tenants, at).hint("merge"), "sys_id", "left")
+        .join(tenants.select("sys_id", F.coalesce("code", F.lit("OK")).alias("tenant_code")).hint("merge"), "sys_id", "left")
+        .join(targets.select("sys_id", F.col("code").isNull().alias("found")).hint("merge"), "sys_id", "left")
+        .join(_requests(envelopes, policies, environment).hint("merge"), "sys_id", "left")
     )
     planned = F.col("latest_plan_entry_id").isNotNull()
     failed = _failed({
@@ -180,11 +181,11 @@ def plan_ticket_run(
     )
     return (
         selected.select("sys_id", "number")
-        .join(tickets.select("sys_id", "ticket_table", "formal_approval"), "sys_id")
-        .join(plans.select(F.col("ticket_sys_id").alias("sys_id"), F.lit(True).alias("planned")), "sys_id", "left")
-        .join(audit.select("sys_id", "codes"), "sys_id", "left")
-        .join(gates.select("sys_id", "failed"), "sys_id", "left")
-        .join(closable.select("sys_id").distinct().withColumn("closable", F.lit(True)), "sys_id", "left")
-        .join(attempted.withColumn("attempted", F.lit(True)), "sys_id", "left")
+        .join(tickets.select("sys_id", "ticket_table", "formal_approval").hint("merge"), "sys_id")
+        .join(plans.select(F.col("ticket_sys_id").alias("sys_id"), F.lit(True).alias("planned")).hint("merge"), "sys_id", "left")
+        .join(audit.select("sys_id", "codes").hint("merge"), "sys_id", "left")
+        .join(gates.select("sys_id", "failed").hint("merge"), "sys_id", "left")
+        .join(closable.select("sys_id").distinct().withColumn("closable", F.lit(True)).hint("merge"), "sys_id", "left")
+        .join(attempted.withColumn("attempted", F.lit(True)).hint("merge"), "sys_id", "left")
         .select("sys_id", "number", following.alias("next")).select("sys_id", "number", "next.*")
     )

@@ -215,3 +215,13 @@ def test_pages_follow_a_cursor_while_tickets_arrive(spark, sf001):
             late = table.where(F.col("sys_id") == seen[0]).withColumns({"sys_id": F.lit("late"), "opened_at": F.lit(after[0]) + F.expr("interval 1 second")})
             table = table.where(F.col("sys_id") != seen[1]).unionByName(late)
     assert [x for x in seen if x != "late"] == whole and seen.count("late") == 1
+
+
+def test_tables_that_grow_with_the_tickets_are_not_broadcast(spark):
+    rows = spark.range(3).selectExpr(
+        "string(id) sys_id", "string(id) ticket_sys_id", "'n' number", "'incident' ticket_table", "'approved' formal_approval",
+        "array('PLAN_CHANGED') codes", "array('plan') failed",
+    )
+    found = gates.plan_ticket_run(rows, rows, rows, rows, rows, rows, rows.select("sys_id"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r["action"] for r in found.collect()} == {"close"}
