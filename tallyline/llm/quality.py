@@ -9,6 +9,7 @@ which sees more of a text than the heuristics do and judges every document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from operator import eq
 
@@ -151,13 +152,22 @@ def judge_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS, threshold
         classes = byte_classes()
         for batch in batches:
             seen = [measures(t, classes) for t in batch["text"]]
-            yield pd.DataFrame({"x": [features(v, k, FEATURES).tobytes() for v, k in seen], "y": [known.get(tuple(votes(v)), 0.5) for v, _ in seen]})
-
-    chosen = texts.select("key", F.xxhash64("key").alias("_order")).orderBy("_order", "key").limit(training_rows)
-    sample = texts.join(F.broadcast(chosen.select("key")), "key", "left_semi").select("text").mapInPandas(describe, "x binary, y double")
-    rows = sample.toPandas()
-    x = np.frombuffer(b"".join(rows.pop("x")), np.float32).reshape(-1, FEATURES)
-    weights = fit_linear(x, rows["y"].to_numpy(float))
+            yield batch[["key"]].assign(x=[zlib.compress(features(v, k, FEATURES).tobytes(), 1) for v, k in seen], y=[known.get(tuple(votes(v)), 0.5) for v, _ in seen])
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [row for batch in batches for row in zip(batch["x"], batch["y"], strict=True)]
+        if rows:
+            x = np.empty((len(rows), FEATURES), np.float32)
+            for i, (packed, _) in enumerate(rows):
+                x[i] = np.frombuffer(zlib.decompress(packed), np.float32)
+            yield pd.DataFrame({"weights": [fit_linear(x, np.array([y for _, y in rows]))]})
+
+    order = (F.xxhash64("key"), "key")
+    chosen = texts.select("key").orderBy(*order).limit(training_rows)
+    sample = texts.join(F.broadcast(chosen), "key", "left_semi").mapInPandas(describe, "key struct<doc_id:bigint,twin:binary>, x binary, y double")
+    # trained in a task, so that the driver gets the weights and none of the rows
+    trained = sample.orderBy(*order).limit(training_rows).select("x", "y").mapInPandas(train, "weights array<double>").first()
+    weights = np.array(trained["weights"]) if trained else np.zeros(FEATURES + 1)
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:

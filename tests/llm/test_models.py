@@ -1,11 +1,13 @@
 """Quality and toxicity against the labels of documents that were not learnt from."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from odd_rows import no_documents, odd_documents
 from tallyline.llm import toxicity
-from tallyline.llm.quality import judge_quality, posteriors, score_quality
+from tallyline.llm.quality import FEATURES, judge_quality, posteriors, score_quality
 from tallyline.llm.toxicity import SHARED_DISCOUNT, UNSEEN, expressions_of, score_documents, score_toxicity, shared_end, shared_likelihoods
 from tallyline.sources.tables import read_table
 
@@ -28,6 +30,16 @@ def test_quality_agrees_with_labels(spark, sf001):
     assert np.mean([r["kept"] for r in rows if r["quality"] == 0]) < 0.15
 
 
+def test_training_rows_stay_off_the_driver(spark):
+    docs = spark.range(1_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("Made up for the test, number "), "id").alias("text"))
+    tracemalloc.start()
+    scored = judge_quality(docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored.count() == 1_000
+    assert peak < 1_000 * FEATURES * np.dtype(np.float32).itemsize / 2
+
+
 def test_toxicity_agrees_with_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = score_documents(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").collect()
